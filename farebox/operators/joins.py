@@ -1,0 +1,34 @@
+"""Dimension lookups with a checked broadcast, and a full outer alignment."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension (rows) that is ever shipped whole to every executor.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def fits_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """True when ``dim`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
+    return dim.limit(max_rows + 1).count() <= max_rows
+
+
+def maybe_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Hint a broadcast only when the dimension's size is proven small.
+
+    Larger dimensions go through a shuffle join that adaptive execution may
+    still turn into a broadcast at run time.
+    """
+    return F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim
+
+
+def lookup(fact: DataFrame, dim: DataFrame, on: Column | str | list, how: str = "left",
+           max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Attach dimension attributes to facts (``inner`` drops unmatched facts)."""
+    return fact.join(maybe_broadcast(dim, max_rows), on, how)
+
+
+def align(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Full outer join on ``keys``; keys coalesce and missing measures stay NULL."""
+    return left.join(right, keys, "full")
