@@ -26,10 +26,12 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide folder for written tables and checkpoints of a run.
 
-    Written tables and checkpoints of a run go below it, so every executor
-    sees them and a lost executor never takes a stage's only copy with it.
+    This is ``spark.checkpoint.dir`` when the session names one, so every
+    executor sees the files and a lost executor never takes a stage's only
+    copy with it. Without it, a ``_farebox`` folder below the session's
+    warehouse folder (``spark.sql.warehouse.dir``) is used.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
@@ -40,9 +42,7 @@ def shared_dir(spark: SparkSession) -> str:
         except Exception:
             value = None
     if not value:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
+        value = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_farebox"
     return value.rstrip("/")
 
 
