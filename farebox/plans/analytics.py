@@ -146,12 +146,16 @@ def _quality_counts(raw: DataFrame, service: str, pickup: str, dropoff: str,
         F.count_if(F.col("payment_type").isNotNull()
                    & ~F.col("payment_type").cast("double").isin(1.0, 2.0, 3.0, 4.0, 5.0)).alias("bad_payment"),
     )
-    # Exact repeats: rows minus distinct rows over every column.
+    # Exact repeats: rows minus distinct rows over every column. Both one-row
+    # aggregates are stacked and folded, so no join is needed.
     distinct_rows = raw.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
-    return (rules.crossJoin(distinct_rows)
-            .select(F.lit(service).alias("service_type"), "*")
-            .withColumn("repeated_rows", F.col("row_count") - F.col("distinct_rows"))
-            .drop("distinct_rows"))
+    names = rules.columns
+    stacked = (rules.withColumn("distinct_rows", F.lit(None).cast("bigint"))
+               .unionByName(distinct_rows.select(*[F.lit(None).cast("bigint").alias(n) for n in names],
+                                                 "distinct_rows")))
+    folded = stacked.agg(*[F.max(n).alias(n) for n in names + ["distinct_rows"]])
+    return (folded.select(F.lit(service).alias("service_type"), *names,
+                          (F.col("row_count") - F.col("distinct_rows")).alias("repeated_rows")))
 
 
 def trip_quality_profile(yellow: DataFrame, green: DataFrame, zones: DataFrame) -> DataFrame:
