@@ -11,12 +11,12 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions.timefns import as_datetime, in_window
 from farebox.operators import writers
-from farebox.operators.quality import Check, evaluate, raise_on_failure
+from farebox.operators.quality import Check, ChecksFailed, evaluate, raise_on_failure
 from farebox.plans import elt
 from farebox.session import new_run_dir, path_exists, prepare, read_table
 
@@ -35,42 +35,58 @@ def _utc_now_text() -> str:
 
 def run_ingest(spark: SparkSession, tables_dir: str, root: str, start, end, services=SERVICES) -> DataFrame:
     """Append every overlapping month to ``root/raw_trips``; returns this run's rows (lazy)."""
-    rows = elt.ingest_by_content(_raw(spark, tables_dir, services), start, end, _utc_now_text())
-    rows, staged_path = writers.stage_copy(spark, rows, "ingest-run")
+    stamp = _utc_now_text()
+    rows = elt.ingest_by_content(_raw(spark, tables_dir, services), start, end, stamp)
     writers.append(rows, f"{root}/raw_trips")
-    return rows
+    # This run's rows, read back by their run stamp (pushed to the scan).
+    return spark.read.parquet(f"{root}/raw_trips").filter(F.col("extracted_at") == stamp)
 
 
-def _checked(spark: SparkSession, table: DataFrame, model: str, checks: list[Check]) -> DataFrame:
-    return raise_on_failure(evaluate(spark, {model: table}, checks))
+def _observed(df: DataFrame, name: str, **metrics) -> tuple[DataFrame, Observation]:
+    obs = Observation(name)
+    return df.observe(obs, *[m.alias(k) for k, m in metrics.items()]), obs
+
+
+def _fail_if(violations: dict[str, int]) -> None:
+    failed = [k for k, v in violations.items() if v]
+    if failed:
+        raise ChecksFailed("failed checks: " + ", ".join(f"{k}={violations[k]}" for k in failed))
+
+
+def _not_empty_sql(spark: SparkSession, table: DataFrame, root: str) -> str:
+    view = f"staged_trips_{abs(hash(root)) % 10**8}"
+    table.createOrReplaceTempView(view)
+    return f"SELECT CASE WHEN COUNT(*) > 0 THEN 1 ELSE 0 END FROM {view}"
 
 
 def run_stage(spark: SparkSession, payments: DataFrame, ingested: DataFrame, root: str, start, end) -> None:
-    """Replace the window in ``root/staged_trips`` with the deduplicated window rows."""
+    """Replace the window in ``root/staged_trips`` with the deduplicated window rows.
+
+    The not-null rule is measured on the rows written (rows outside the
+    window were checked when they were written), as an observation of the
+    write itself; the table-not-empty rule is a row count the Parquet footers
+    answer.
+    """
     target = f"{root}/staged_trips"
     staged = elt.stage_by_content(ingested, payments, start, end).withColumn(
         "pickup_date", F.to_date("pickup_datetime"))
+    staged, obs = _observed(staged, "staged_window", null_pickups=F.count_if(F.col("pickup_datetime").isNull()))
     writers.replace_interval(spark, staged, target, "pickup_date",
                              in_window("pickup_datetime", start, end), elt.window_dates(start, end))
-    table = spark.read.parquet(target)
-    view = f"staged_trips_{abs(hash(root)) % 10**8}"
-    table.createOrReplaceTempView(view)
-    _checked(spark, table, "staging", [
-        Check("staging", "pickup_datetime", "not_null"),
-        Check("staging", None, "custom",
-              query=f"SELECT CASE WHEN COUNT(*) > 0 THEN 1 ELSE 0 END FROM {view}", expected=1),
-    ])
+    non_empty = spark.sql(_not_empty_sql(spark, spark.read.parquet(target), root)).first()[0]
+    _fail_if({"staging.pickup_datetime.not_null": obs.get.get("null_pickups", 0),
+              "staging.row_count_positive": int(non_empty != 1)})
 
 
 def run_report(spark: SparkSession, root: str, start, end) -> None:
-    """Replace the window's dates in ``root/trips_report``."""
+    """Replace the window's dates in ``root/trips_report``; negative counts fail the run."""
     target = f"{root}/trips_report"
     staged = spark.read.parquet(f"{root}/staged_trips")
-    report = elt.daily_fare_report(staged, start, end)
+    report, obs = _observed(elt.daily_fare_report(staged, start, end), "report_window",
+                            negative_counts=F.count_if(F.col("trip_count") < 0))
     dates = elt.window_dates(start, end)
     writers.replace_interval(spark, report, target, "trip_date", F.col("trip_date").isin(dates), dates)
-    _checked(spark, spark.read.parquet(target), "report",
-             [Check("report", "trip_count", "non_negative")])
+    _fail_if({"report.trip_count.non_negative": obs.get.get("negative_counts", 0)})
 
 
 def run_window(spark: SparkSession, tables_dir: str, root: str, start, end, services=SERVICES) -> None:

@@ -38,7 +38,7 @@ def write_partitioned_clustered(spark: SparkSession, tables_dir: str) -> DataFra
     yellow = _times_as_timestamps(read_table(spark, tables_dir, "yellow_trips"), "yellow_trips")
     path = new_run_dir(spark, "write_partitioned_clustered") + "/yellow_tripdata_partitioned"
     writers.write_clustered(yellow.withColumn("dropoff_date", F.to_date("tpep_dropoff_datetime")),
-                            path, "dropoff_date", ["VendorID"])
+                            path, "dropoff_date", ["VendorID"], ["tpep_dropoff_datetime"])
     return spark.read.parquet(path)
 
 

@@ -19,6 +19,17 @@ from pyspark.sql import functions as F
 from farebox.session import fs_path, new_run_dir, path_exists
 
 
+def by_partition(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
+    """Group rows by the partition columns before a partitioned write.
+
+    The ``rebalance`` hint shuffles on the partition columns and lets
+    adaptive execution merge small partitions and split oversized ones, so
+    a partitioned write makes few files per value without one task taking a
+    whole skewed value.
+    """
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", files: int | None = None,
                   partition_by: list[str] | None = None) -> None:
     """Write Parquet with an optional exact file count (per partition value when partitioned)."""
@@ -34,7 +45,7 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", files:
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Full rebuild: the target becomes exactly ``df``."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = by_partition(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -42,7 +53,7 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Add rows; rerunning adds them again by design."""
-    writer = df.write.mode("append")
+    writer = by_partition(df, partition_by).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -59,7 +70,7 @@ def stage_copy(spark: SparkSession, df: DataFrame, job: str,
                partition_by: list[str] | None = None) -> tuple[DataFrame, str]:
     """Materialise ``df`` in a fresh shared folder and read it back (cuts lineage)."""
     path = new_run_dir(spark, job) + "/staged"
-    writer = df.write.mode("errorifexists")
+    writer = by_partition(df, partition_by).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -81,6 +92,16 @@ def _partition_dir_value(value) -> str:
     return str(value)
 
 
+def existing_partitions(spark: SparkSession, target: str, partition_col: str) -> set[str]:
+    """Folder values of ``partition_col`` under ``target`` (one listing call)."""
+    fs, hpath = fs_path(spark, target)
+    if not fs.exists(hpath):
+        return set()
+    prefix = partition_col + "="
+    return {st.getPath().getName()[len(prefix):] for st in fs.listStatus(hpath)
+            if st.isDirectory() and st.getPath().getName().startswith(prefix)}
+
+
 def replace_partitions(spark: SparkSession, new_content: DataFrame, target: str, partition_col: str,
                        touched: list, job: str = "replace-partitions") -> None:
     """Make each touched partition of ``target`` hold exactly ``new_content``'s rows for it.
@@ -89,20 +110,30 @@ def replace_partitions(spark: SparkSession, new_content: DataFrame, target: str,
     touched partition with no new rows is overwritten with an empty file.
     """
     staged, staged_path = stage_copy(spark, new_content, job, [partition_col])
+    before = existing_partitions(spark, target, partition_col)
     staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy(partition_col).parquet(target)
-    present = {r[0] for r in staged.select(partition_col).distinct().collect()}
+    present = existing_partitions(spark, staged_path, partition_col)
     data_cols = [c for c in new_content.columns if c != partition_col]
     empty = spark.createDataFrame([], new_content.select(*data_cols).schema)
     for value in touched:
-        if value in present:
+        folder_value = _partition_dir_value(value)
+        if folder_value in present or folder_value not in before:
             continue
-        part = f"{target}/{partition_col}={_partition_dir_value(value)}"
-        if path_exists(spark, part):
-            empty.coalesce(1).write.mode("overwrite").parquet(part)
+        empty.coalesce(1).write.mode("overwrite").parquet(f"{target}/{partition_col}={folder_value}")
     remove_own_folder(spark, staged_path.rsplit("/", 1)[0])
 
 
+def write_batch(batch: DataFrame, target: str, batch_id: int) -> None:
+    """Write one micro-batch into its own ``_batch`` partition, replacing it.
+
+    A micro-batch replayed after a failure rewrites its own partition, so the
+    table never holds a batch twice; other batches are untouched.
+    """
+    (batch.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("_batch").parquet(target))
+
+
 def replace_interval(spark: SparkSession, batch: DataFrame, target: str, partition_col: str,
                      in_window: Column, touched: list) -> None:
     """Delete target rows inside the window, then insert ``batch``.
@@ -165,15 +196,20 @@ def insert_new(spark: SparkSession, batch: DataFrame, target: str, key: str,
     return count
 
 
-def write_clustered(df: DataFrame, path: str, partition_col: str, cluster_by: list[str]) -> None:
-    """Partition by ``partition_col`` and sort rows within each stored file.
+def write_clustered(df: DataFrame, path: str, partition_col: str, cluster_by: list[str],
+                    spread_by: list[str] | None = None) -> None:
+    """Partition by ``partition_col`` and order rows by ``cluster_by`` within each partition.
 
-    Repartitioning on the partition column puts each value's rows in one task,
-    so every stored file holds a single partition value; rows are ordered by
-    ``cluster_by`` inside it, which tightens Parquet min/max statistics.
+    Range partitioning on ``(partition_col, *cluster_by, *spread_by)`` gives
+    each task a contiguous key range, so every stored file holds one
+    partition value, files of one value follow each other in key order, and
+    a large value is split over several tasks instead of one. Sorting inside
+    each task orders the rows, which also tightens Parquet min/max statistics
+    for the clustering columns.
     """
-    (df.repartition(partition_col)
-       .sortWithinPartitions(partition_col, *cluster_by)
+    keys = [partition_col, *cluster_by, *(spread_by or [])]
+    (df.repartitionByRange(*keys)
+       .sortWithinPartitions(*keys)
        .write.mode("overwrite").option("partitionOverwriteMode", "static")
        .partitionBy(partition_col).parquet(path))
 

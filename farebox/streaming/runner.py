@@ -2,9 +2,13 @@
 
 The query reads the topic plus a control folder, declares the event time
 and watermark, aggregates in append mode and upserts each micro-batch's
-closed windows into a Parquet table keyed by the window and zone (through
-``foreachBatch``, so a replayed batch rewrites the same keys). Progress lives
-in the checkpoint: a restarted query resumes after the last committed batch.
+closed windows into a Parquet table keyed by the window and zone through
+``foreachBatch``. In append mode a window is emitted once, when the
+watermark passes its end, so its key is final: each micro-batch is written
+into its own batch partition (a replayed batch replaces it) and no read of
+the table is needed. ``upsert=True`` merges by key instead, for aggregates
+whose rows may change. Progress lives in the checkpoint: a restarted query
+resumes after the last committed batch.
 
 A finite replay ends with :func:`finish`: it drops one end-of-input marker
 into the control folder, whose far-future event time moves the watermark
@@ -28,10 +32,10 @@ class KeyedWindowStream:
 
     def __init__(self, spark: SparkSession, source: Callable[[], DataFrame], root: str, name: str,
                  aggregate: Callable[[DataFrame], DataFrame], keys: list[str], time_key: str,
-                 drop_null_key: str | None = None, delay: str = "5 seconds"):
+                 drop_null_key: str | None = None, delay: str = "5 seconds", upsert: bool = False):
         self.spark, self.source, self.root, self.name = spark, source, root, name
         self.aggregate, self.keys, self.time_key = aggregate, keys, time_key
-        self.drop_null_key, self.delay = drop_null_key, delay
+        self.drop_null_key, self.delay, self.upsert = drop_null_key, delay, upsert
         self.control = f"{root}/_control/{name}"
         self.target = f"{root}/{name}"
         self.checkpoint = f"{root}/_checkpoints/{name}"
@@ -44,10 +48,12 @@ class KeyedWindowStream:
         rows = batch.filter(F.col(self.time_key) < F.lit(topic.END_OF_INPUT.strftime("%Y-%m-%d")).cast("timestamp"))
         if self.drop_null_key:
             rows = rows.filter(F.col(self.drop_null_key).isNotNull())
-        rows = rows.withColumn("_window_date", F.to_date(self.time_key))
-        if rows.isEmpty():
-            return
-        writers.upsert(self.spark, rows, self.target, self.keys, "_window_date")
+        if self.upsert:
+            rows = rows.withColumn("_window_date", F.to_date(self.time_key))
+            if not rows.isEmpty():
+                writers.upsert(self.spark, rows, self.target, self.keys, "_window_date")
+        else:
+            writers.write_batch(rows, self.target, batch_id)
 
     def run_available(self) -> None:
         """Process everything available now, then stop (resumes from the checkpoint)."""
