@@ -7,10 +7,42 @@ from pyspark.sql import functions as F
 
 # Largest dimension (rows) that is ever shipped whole to every executor.
 MAX_BROADCAST_ROWS = 1_000_000
+# Largest stored size (bytes of its input files) of a dimension broadcast
+# without counting it: compressed Parquet of this size stays far below the
+# memory a broadcast may take.
+MAX_BROADCAST_FILE_BYTES = 1024 * 1024
 
 
-def fits_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """True when ``dim`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
+def _input_bytes(dim: DataFrame) -> int | None:
+    """Total size of the files ``dim`` reads, from file metadata (no Spark job)."""
+    try:
+        files = dim.inputFiles()
+    except Exception:
+        return None
+    if not files:
+        return None
+    spark = dim.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for f in files:
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        total += path.getFileSystem(conf).getFileStatus(path).getLen()
+    return total
+
+
+def fits_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
+                   max_file_bytes: int = MAX_BROADCAST_FILE_BYTES) -> bool:
+    """True when ``dim`` is proven small: its input files are at most
+    ``max_file_bytes``, or else it has at most ``max_rows`` rows (a bounded
+    count that reads at most ``max_rows + 1`` rows).
+
+    The file-size bound holds for dimensions that project, filter or
+    aggregate their scans, which is what lookups pass here.
+    """
+    size = _input_bytes(dim)
+    if size is not None and size <= max_file_bytes:
+        return True
     return dim.limit(max_rows + 1).count() <= max_rows
 
 
@@ -18,7 +50,7 @@ def maybe_broadcast(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataF
     """Hint a broadcast only when the dimension's size is proven small.
 
     Larger dimensions go through a shuffle join that adaptive execution may
-    still turn into a broadcast at run time.
+    still turn into a broadcast at run time from measured shuffle sizes.
     """
     return F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim
 
