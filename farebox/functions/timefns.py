@@ -97,3 +97,28 @@ def next_month(d: _dt.date) -> _dt.date:
 
 def as_datetime(value) -> _dt.datetime:
     return _as_datetime(value)
+
+
+def valid_trip(pickup: Column | str, dropoff: Column | str) -> Column:
+    """Both times present and drop-off strictly after pickup."""
+    p, d = _c(pickup), _c(dropoff)
+    return p.isNotNull() & d.isNotNull() & (d > p)
+
+
+def in_period(col: Column | str, year: int, month: int | None = None) -> Column:
+    """Pickup in a calendar year or month, as a half-open range (pushable to the scan)."""
+    if month is None:
+        return in_window(col, f"{year}-01-01", f"{year + 1}-01-01")
+    nm = next_month(_dt.date(year, month, 1))
+    return in_window(col, f"{year}-{month:02d}-01", nm.isoformat())
+
+
+def on_day(col: Column | str, day) -> Column:
+    """Pickup on one calendar day, as a half-open range."""
+    d = as_datetime(day)
+    return in_window(col, d, d + _dt.timedelta(days=1))
+
+
+def not_in(col: Column | str, values: list) -> Column:
+    """Outside a literal set; a NULL value does not match (SQL three-valued logic)."""
+    return ~_c(col).isin(*values)

@@ -21,8 +21,8 @@ class Check:
     """One declared test on one column (or on a whole table for ``custom``)."""
 
     model: str
-    column: str | None
-    test: str  # not_null | unique | accepted_values | non_negative | positive | custom
+    column: str | None  # one column, or several joined by "," for a composite key
+    test: str  # not_null | unique | primary_key | accepted_values | non_negative | positive | custom
     values: tuple = field(default_factory=tuple)
     query: str | None = None  # custom: scalar SQL
     expected: object = None  # custom: required value
@@ -32,10 +32,22 @@ class ChecksFailed(RuntimeError):
     """Raised after reporting when at least one check fails."""
 
 
+def _key(check: Check) -> Column:
+    cols = [c.strip() for c in check.column.split(",")]
+    return F.col(cols[0]) if len(cols) == 1 else F.struct(*cols)
+
+
+def _any_null(check: Check) -> Column:
+    cond = F.lit(False)
+    for c in check.column.split(","):
+        cond = cond | F.col(c.strip()).isNull()
+    return cond
+
+
 def _row_failure(check: Check) -> Column:
-    c = F.col(check.column)
+    c = F.col(check.column) if "," not in (check.column or "") else None
     if check.test == "not_null":
-        return F.count_if(c.isNull())
+        return F.count_if(_any_null(check))
     if check.test == "accepted_values":
         # Distinct offending values; NULL passes.
         return F.count_distinct(F.when(c.isNotNull() & ~c.isin(*check.values), c))
@@ -62,7 +74,7 @@ def evaluate(spark: SparkSession, tables: dict[str, DataFrame], checks: list[Che
     for chk in checks:
         by_model.setdefault(chk.model, []).append(chk)
     for model, model_checks in by_model.items():
-        row_checks = [c for c in model_checks if c.test not in ("unique", "custom")]
+        row_checks = [c for c in model_checks if c.test not in ("unique", "primary_key", "custom")]
         if row_checks:
             df = tables[model]
             agg = df.agg(*[_row_failure(c).alias(f"f{i}") for i, c in enumerate(row_checks)])
@@ -70,10 +82,18 @@ def evaluate(spark: SparkSession, tables: dict[str, DataFrame], checks: list[Che
                 *[_result(c, F.col(f"f{i}")) for i, c in enumerate(row_checks)]))))
         for chk in (c for c in model_checks if c.test == "unique"):
             # Values (non-NULL) that occur more than once.
-            dup = (tables[model].filter(F.col(chk.column).isNotNull())
-                   .groupBy(chk.column).count().filter(F.col("count") > 1))
+            dup = (tables[model].filter(~_any_null(chk))
+                   .groupBy(_key(chk).alias("_k")).count().filter(F.col("count") > 1))
             parts.append(dup.agg(F.count(F.lit(1)).alias("f")).select(
                 F.inline(F.array(_result(chk, F.col("f"))))))
+        for chk in (c for c in model_checks if c.test == "primary_key"):
+            # NULL keys plus key values occurring more than once.
+            t = tables[model]
+            nulls = t.filter(_any_null(chk)).select(F.lit(1).alias("_n"))
+            dup = (t.filter(~_any_null(chk)).groupBy(_key(chk).alias("_k")).count()
+                   .filter(F.col("count") > 1).select(F.lit(1).alias("_n")))
+            parts.append(nulls.unionByName(dup).agg(F.count(F.lit(1)).alias("f")).select(
+                F.inline(F.array(_result(chk, F.col("f"))))))
         for chk in (c for c in model_checks if c.test == "custom"):
             value = spark.sql(chk.query).first()[0]
             ok = value == chk.expected

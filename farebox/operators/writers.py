@@ -233,3 +233,17 @@ def file_profile(spark: SparkSession, path: str) -> DataFrame:
 
 def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
+
+
+def write_table(df: DataFrame, fmt: str, options: dict[str, str] | None = None,
+                mode: str = "overwrite", path: str | None = None) -> None:
+    """Send a result to any data source by format name (warehouse connectors,
+    JDBC, Parquet, ...) with its options."""
+    writer = df.write.format(fmt).mode(mode).options(**(options or {}))
+    writer.save(path) if path else writer.save()
+
+
+def create_view(spark: SparkSession, query: DataFrame | str, name: str) -> None:
+    """A stored query that always reflects its sources (session-scoped view)."""
+    df = spark.sql(query) if isinstance(query, str) else query
+    df.createOrReplaceTempView(name)

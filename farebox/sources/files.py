@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -57,3 +58,62 @@ def external_location(table_file: str) -> tuple[str, str]:
 def load_seed(spark: SparkSession, df: DataFrame, schema: T.StructType) -> DataFrame:
     """A static lookup typed to ``schema`` (columns by name)."""
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def month_manifest(spark: SparkSession, services: list[str], start, end,
+                   template: str = "{service}_tripdata_{month}.parquet") -> DataFrame:
+    """One row per service and month overlapping ``[start, end)``: ``(service, month, path)``.
+
+    Months come from ``sequence`` over month starts, so the manifest is a
+    DataFrame like any other; an empty or reversed window gives no rows.
+    """
+    from farebox.functions.timefns import month_starts
+
+    months = month_starts(start, end)
+    if not months:
+        return spark.createDataFrame([], "service string, month date, path string")
+    first, last = months[0].isoformat(), months[-1].isoformat()
+    svc = spark.createDataFrame([(s,) for s in services], "service string")
+    seq = svc.select("service", F.explode(F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"),
+                                                     F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    prefix, rest = template.split("{service}", 1)
+    middle, suffix = rest.split("{month}", 1)
+    return seq.withColumn("path", F.concat(F.lit(prefix), F.col("service"), F.lit(middle),
+                                           F.date_format("month", "yyyy-MM"), F.lit(suffix)))
+
+
+class MissingFile(FileNotFoundError):
+    """A file named by a manifest does not exist."""
+
+
+def read_months(spark: SparkSession, paths: list[str], on_missing: str = "skip") -> DataFrame | None:
+    """Read the manifest's Parquet files in one scan.
+
+    ``on_missing="skip"`` leaves out absent files and goes on;
+    ``"raise"`` fails on the first absent file. Returns ``None`` when no file
+    exists and skipping is allowed.
+    """
+    from farebox.session import path_exists
+
+    present = [p for p in paths if path_exists(spark, p)]
+    missing = [p for p in paths if p not in present]
+    if missing and on_missing == "raise":
+        raise MissingFile(f"missing files: {missing}")
+    return spark.read.parquet(*present) if present else None
+
+
+def with_lineage(df: DataFrame, service: str, extracted_at: str) -> DataFrame:
+    """Stamp the service, the source file of each row and one extraction time per run."""
+    return df.select("*", F.lit(service).alias("taxi_type"),
+                     F.col("_metadata.file_name").alias("source_file"),
+                     F.lit(extracted_at).alias("extracted_at"))
+
+
+def run_sql(spark: SparkSession, text: str, args: dict | None = None, **tables: DataFrame) -> DataFrame:
+    """Run ad-hoc SQL over DataFrames registered under the given names.
+
+    ``args`` binds named parameters (``:name``) instead of formatting text.
+    """
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(text, args=args) if args else spark.sql(text)
