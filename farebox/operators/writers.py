@@ -33,10 +33,11 @@ def by_partition(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", files: int | None = None,
                   partition_by: list[str] | None = None) -> None:
     """Write Parquet with an optional exact file count (per partition value when partitioned)."""
+    # repartition (not coalesce) keeps the upstream stages parallel: only the
+    # final, already reduced rows move into the requested number of tasks.
     out = df
     if files is not None:
-        out = df.repartition(files, *partition_by) if partition_by and files > 1 else (
-            df.coalesce(1) if files == 1 else df.repartition(files))
+        out = df.repartition(files, *partition_by) if partition_by else df.repartition(files)
     writer = out.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
