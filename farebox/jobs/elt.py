@@ -56,7 +56,8 @@ def _fail_if(violations: dict[str, int]) -> None:
 def _not_empty_sql(spark: SparkSession, table: DataFrame, root: str) -> str:
     view = f"staged_trips_{abs(hash(root)) % 10**8}"
     table.createOrReplaceTempView(view)
-    return f"SELECT CASE WHEN COUNT(*) > 0 THEN 1 ELSE 0 END FROM {view}"
+    # 1 when the table has a row: the limit stops the scan at the first row found.
+    return f"SELECT COUNT(*) FROM (SELECT 1 FROM {view} LIMIT 1)"
 
 
 def run_stage(spark: SparkSession, payments: DataFrame, ingested: DataFrame, root: str, start, end) -> None:
@@ -72,7 +73,8 @@ def run_stage(spark: SparkSession, payments: DataFrame, ingested: DataFrame, roo
         "pickup_date", F.to_date("pickup_datetime"))
     staged, obs = _observed(staged, "staged_window", null_pickups=F.count_if(F.col("pickup_datetime").isNull()))
     writers.replace_interval(spark, staged, target, "pickup_date",
-                             in_window("pickup_datetime", start, end), elt.window_dates(start, end))
+                             in_window("pickup_datetime", start, end), elt.window_dates(start, end),
+                             covers_partitions=elt.day_aligned(start, end))
     non_empty = spark.sql(_not_empty_sql(spark, spark.read.parquet(target), root)).first()[0]
     _fail_if({"staging.pickup_datetime.not_null": obs.get.get("null_pickups", 0),
               "staging.row_count_positive": int(non_empty != 1)})
@@ -81,11 +83,13 @@ def run_stage(spark: SparkSession, payments: DataFrame, ingested: DataFrame, roo
 def run_report(spark: SparkSession, root: str, start, end) -> None:
     """Replace the window's dates in ``root/trips_report``; negative counts fail the run."""
     target = f"{root}/trips_report"
-    staged = spark.read.parquet(f"{root}/staged_trips")
+    dates = elt.window_dates(start, end)
+    # The date partition predicate prunes the scan to the window's partitions.
+    staged = spark.read.parquet(f"{root}/staged_trips").filter(F.col("pickup_date").isin(dates))
     report, obs = _observed(elt.daily_fare_report(staged, start, end), "report_window",
                             negative_counts=F.count_if(F.col("trip_count") < 0))
-    dates = elt.window_dates(start, end)
-    writers.replace_interval(spark, report, target, "trip_date", F.col("trip_date").isin(dates), dates)
+    writers.replace_interval(spark, report, target, "trip_date", F.col("trip_date").isin(dates), dates,
+                             covers_partitions=True)
     _fail_if({"report.trip_count.non_negative": obs.get.get("negative_counts", 0)})
 
 
@@ -167,8 +171,7 @@ def trip_asset_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_stage(spark, payments, ingested, root, DEFAULT_START, DEFAULT_END)
     run_report(spark, root, DEFAULT_START, DEFAULT_END)
     staged = spark.read.parquet(f"{root}/staged_trips")
-    view = f"staged_trips_{abs(hash(root)) % 10**8}"
-    staged.createOrReplaceTempView(view)
+    not_empty = _not_empty_sql(spark, staged, root)
     report = evaluate(spark, {
         "payment_lookup": payments,
         "staging": staged,
@@ -178,8 +181,7 @@ def trip_asset_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
         Check("payment_lookup", "payment_type_id", "unique"),
         Check("payment_lookup", "payment_type_name", "not_null"),
         Check("staging", "pickup_datetime", "not_null"),
-        Check("staging", None, "custom",
-              query=f"SELECT CASE WHEN COUNT(*) > 0 THEN 1 ELSE 0 END FROM {view}", expected=1),
+        Check("staging", None, "custom", query=not_empty, expected=1),
         Check("report", "trip_count", "non_negative"),
     ])
     return report.select(F.col("model").alias("asset"), F.when(F.col("test_name") == "custom",
@@ -225,7 +227,8 @@ def daily_volume_report(spark: SparkSession, tables_dir: str, start: str = DEFAU
     report = elt.daily_volume_report(staged, start, end)
     dates = elt.window_dates(start, end)
     target = f"{root}/trips_report_volume"
-    writers.replace_interval(spark, report, target, "report_date", F.col("report_date").isin(dates), dates)
+    writers.replace_interval(spark, report, target, "report_date", F.col("report_date").isin(dates), dates,
+                             covers_partitions=True)
     table = spark.read.parquet(target).select("report_date", "taxi_type", "payment_type_name",
                                               "total_trips", "total_passengers", "total_distance")
     raise_on_failure(evaluate(spark, {"report": table}, [

@@ -11,9 +11,10 @@ Publication across partitions is not atomic; every strategy is safe to rerun.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.session import fs_path, new_run_dir, path_exists
@@ -104,17 +105,27 @@ def existing_partitions(spark: SparkSession, target: str, partition_col: str) ->
 
 
 def replace_partitions(spark: SparkSession, new_content: DataFrame, target: str, partition_col: str,
-                       touched: list, job: str = "replace-partitions") -> None:
+                       touched: list, job: str = "replace-partitions", reads_target: bool = True) -> None:
     """Make each touched partition of ``target`` hold exactly ``new_content``'s rows for it.
 
-    ``new_content`` may read ``target``; it is staged before publication. A
-    touched partition with no new rows is overwritten with an empty file.
+    When ``new_content`` reads ``target`` it is staged first (a plan may not
+    overwrite what it reads); otherwise it is written straight away and the
+    partitions it filled are observed during the write. A touched partition
+    left without rows is overwritten with an empty file.
     """
-    staged, staged_path = stage_copy(spark, new_content, job, [partition_col])
     before = existing_partitions(spark, target, partition_col)
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+    staged_path = None
+    if reads_target:
+        source, staged_path = stage_copy(spark, new_content, job, [partition_col])
+        present = existing_partitions(spark, staged_path, partition_col)
+    else:
+        obs = Observation(f"{job}-{uuid.uuid4().hex[:8]}")
+        source = by_partition(new_content, [partition_col]).observe(
+            obs, F.collect_set(F.col(partition_col).cast("string")).alias("parts"))
+    source.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy(partition_col).parquet(target)
-    present = existing_partitions(spark, staged_path, partition_col)
+    if not reads_target:
+        present = set(obs.get.get("parts") or [])
     data_cols = [c for c in new_content.columns if c != partition_col]
     empty = spark.createDataFrame([], new_content.select(*data_cols).schema)
     for value in touched:
@@ -122,7 +133,8 @@ def replace_partitions(spark: SparkSession, new_content: DataFrame, target: str,
         if folder_value in present or folder_value not in before:
             continue
         empty.coalesce(1).write.mode("overwrite").parquet(f"{target}/{partition_col}={folder_value}")
-    remove_own_folder(spark, staged_path.rsplit("/", 1)[0])
+    if staged_path:
+        remove_own_folder(spark, staged_path.rsplit("/", 1)[0])
 
 
 def write_batch(batch: DataFrame, target: str, batch_id: int) -> None:
@@ -136,12 +148,18 @@ def write_batch(batch: DataFrame, target: str, batch_id: int) -> None:
 
 
 def replace_interval(spark: SparkSession, batch: DataFrame, target: str, partition_col: str,
-                     in_window: Column, touched: list) -> None:
+                     in_window: Column, touched: list, covers_partitions: bool = False) -> None:
     """Delete target rows inside the window, then insert ``batch``.
 
     Only partitions overlapping the window are rewritten; rows of those
-    partitions outside the window are kept.
+    partitions outside the window are kept. ``covers_partitions`` states that
+    the window spans its touched partitions whole (e.g. a day-aligned window
+    over day partitions), so nothing is kept and the target is not read.
     """
+    if covers_partitions:
+        replace_partitions(spark, batch, target, partition_col, touched, "replace-interval",
+                           reads_target=False)
+        return
     current = read_or_empty(spark, target, batch)
     kept = current.filter(F.col(partition_col).isin(touched) & ~F.coalesce(in_window, F.lit(False)))
     replace_partitions(spark, kept.unionByName(batch), target, partition_col, touched,
@@ -169,7 +187,7 @@ def delete_insert(spark: SparkSession, batch: DataFrame, target: str, key: str)
     touched = [r[0] for r in batch.select(key).distinct().collect()]
     if not touched:
         return
-    replace_partitions(spark, batch, target, key, touched, "delete-insert")
+    replace_partitions(spark, batch, target, key, touched, "delete-insert", reads_target=False)
 
 
 def insert_new(spark: SparkSession, batch: DataFrame, target: str, key: str,

@@ -167,3 +167,9 @@ def window_dates(start, end) -> list[_dt.date]:
         out.append(d)
         d += _dt.timedelta(days=1)
     return out
+
+
+def day_aligned(start, end) -> bool:
+    """Whether both window bounds fall on midnight, so the window covers whole days."""
+    midnight = _dt.time(0, 0)
+    return as_datetime(start).time() == midnight and as_datetime(end).time() == midnight
