@@ -79,3 +79,20 @@ def test_decode_odd_messages(spark):
     assert out[0]["event_time"].microsecond == 500000
     assert out[1]["readable"] and out[1]["PULocationID"] is None
     assert not out[2]["readable"] and not out[3]["readable"] and not out[4]["readable"]
+
+
+def test_decode_restart_does_not_reprocess(spark, sf_small):
+    root = new_run_dir(spark, "test-decode-restart")
+    first = jobs.decode_trip_messages(spark, sf_small, root=root).count()
+    again = jobs.decode_trip_messages(spark, sf_small, root=root)
+    assert again.count() == first
+    assert again.groupBy("topic_partition", "topic_offset").count().filter("count > 1").count() == 0
+
+
+def test_lateness_chunks_agree_with_one_window(spark, sf_small):
+    msgs = spark.read.parquet(f"{sf_small}/trip_messages.parquet")
+    small = {(r["topic_offset"], r["late"], r["behind_seconds"])
+             for r in jobs.lateness(msgs, chunk=7).collect()}
+    whole = {(r["topic_offset"], r["late"], r["behind_seconds"])
+             for r in jobs.lateness(msgs, chunk=10**9).collect()}
+    assert small == whole and any(late for _, late, _ in small)
