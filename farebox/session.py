@@ -7,9 +7,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Settings every job relies on: wall-clock times are read and written as UTC,
-# and adaptive execution re-plans joins, skewed partitions and shuffle sizes.
+# Settings every job relies on: wall-clock times are read and written as UTC;
+# adaptive execution re-plans joins, skewed partitions and shuffle sizes; and
+# streaming session windows merge events into partial sessions inside each
+# input partition before the shuffle, so a hot key moves as a few partial
+# sessions rather than as all of its events.
 SESSION_SETTINGS = {
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
