@@ -18,7 +18,7 @@ from farebox.schemas import flat_schema
 from farebox.session import new_run_dir, prepare, read_table, table_path
 from farebox.sources.files import external_location
 from farebox.streaming import topic
-from farebox.streaming.runner import KeyedWindowStream
+from farebox.streaming.runner import KeyedWindowStream, state_partitions
 from farebox.streaming.windows import session_count, tumbling_count, tumbling_sum
 
 COUNTS_SCHEMA = flat_schema("window_start timestamp, PULocationID int, num_trips bigint")
@@ -102,10 +102,11 @@ def decode_trip_messages(spark: SparkSession, tables_dir: str, root: str | None
                 .partitionBy("_batch").parquet(f"{root}/{name}")
         writers.remove_own_folder(spark, path.rsplit("/", 1)[0])
 
-    query = (_topic_source(spark, tables_dir)().writeStream.foreachBatch(sink)
-             .option("checkpointLocation", f"{root}/_checkpoints/decode")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    with state_partitions(spark):
+        query = (_topic_source(spark, tables_dir)().writeStream.foreachBatch(sink)
+                 .option("checkpointLocation", f"{root}/_checkpoints/decode")
+                 .trigger(availableNow=True).start())
+        query.awaitTermination()
     return spark.read.parquet(f"{root}/trips").select(*topic.DECODED_COLUMNS)
 
 
@@ -120,10 +121,11 @@ def count_long_trip_messages(spark: SparkSession, tables_dir: str, min_distance:
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{root}/long_trips")
 
-    query = (counts.writeStream.outputMode("complete").foreachBatch(sink)
-             .option("checkpointLocation", f"{root}/_checkpoints/count")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    with state_partitions(spark):
+        query = (counts.writeStream.outputMode("complete").foreachBatch(sink)
+                 .option("checkpointLocation", f"{root}/_checkpoints/count")
+                 .trigger(availableNow=True).start())
+        query.awaitTermination()
     return spark.read.parquet(f"{root}/long_trips")
 
 

@@ -18,6 +18,7 @@ past every open window, and runs the query once more so Spark emits them.
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,22 @@ from farebox.streaming import topic
 from farebox.streaming.windows import with_event_time
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None = None):
+    """Shuffle partitions for a stateful query's first start (then fixed by its checkpoint).
+
+    Defaults to the cluster's default parallelism, so state stores scale
+    with the executors instead of a fixed session-wide count.
+    """
+    n = n or max(1, spark.sparkContext.defaultParallelism)
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    try:
+        yield n
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
 class KeyedWindowStream:
     """A restartable stream from the topic to one keyed window table."""
 
@@ -62,11 +79,12 @@ class KeyedWindowStream:
             topic.read_topic(self.spark, self.control))
         decoded = topic.decode(stream).filter("readable")
         agg = self.aggregate(with_event_time(decoded, "event_time", self.delay))
-        query = (agg.writeStream.outputMode("append").foreachBatch(self._sink)
-                 .option("checkpointLocation", self.checkpoint)
-                 .trigger(availableNow=True).queryName(f"{self.name}_{abs(hash(self.root)) % 10**6}")
-                 .start())
-        query.awaitTermination()
+        with state_partitions(self.spark):
+            query = (agg.writeStream.outputMode("append").foreachBatch(self._sink)
+                     .option("checkpointLocation", self.checkpoint)
+                     .trigger(availableNow=True).queryName(f"{self.name}_{abs(hash(self.root)) % 10**6}")
+                     .start())
+            query.awaitTermination()
         exc = query.exception()
         if exc is not None:
             raise RuntimeError(str(exc))
