@@ -135,14 +135,17 @@ LATENESS_CHUNK = 1_000_000
 
 
 def lateness(messages: DataFrame, delay_seconds: float = 5.0, chunk: int = LATENESS_CHUNK) -> DataFrame:
-    """Per message: the largest earlier event time in its partition and how far it trails it.
+    """Per message: readability, the largest earlier readable event time in its
+    partition, how far the message trails it and whether that is late.
 
     The running maximum over offsets is computed in two levels: per chunk of
     offsets (a window over at most ``chunk`` rows), combined with the maximum
-    of all earlier chunks (a window over one row per chunk).
+    of all earlier chunks (a window over one row per chunk). Unreadable
+    messages stay in the output but never raise the maximum.
     """
-    d = (topic.decode(messages).filter("readable")
-         .select("topic_partition", "topic_offset", "event_time")
+    d = (topic.decode(messages)
+         .select("topic_partition", "topic_offset", "readable",
+                 F.when(F.col("readable"), F.col("event_time")).alias("event_time"))
          .withColumn("_chunk", F.floor(F.col("topic_offset") / F.lit(chunk))))
     chunk_max = d.groupBy("topic_partition", "_chunk").agg(F.max("event_time").alias("_cmax"))
     carry = chunk_max.select(
@@ -154,23 +157,20 @@ def lateness(messages: DataFrame, delay_seconds: float = 5.0, chunk: int = LATEN
     prev = d.withColumn("_within", within).join(carry, ["topic_partition", "_chunk"], "left")
     best = F.greatest("_within", "_carry")
     shortfall = (F.unix_micros(best) - F.unix_micros("event_time")) / F.lit(1e6)
-    return prev.select("topic_partition", "topic_offset", "event_time",
+    return prev.select("topic_partition", "topic_offset", "readable", "event_time",
                        best.alias("prior_max_event_time"), shortfall.alias("behind_seconds"),
-                       (shortfall > delay_seconds).alias("late"))
+                       F.coalesce(shortfall > delay_seconds, F.lit(False)).alias("late"))
 
 
 def late_message_report(spark: SparkSession, tables_dir: str, delay_seconds: float = 5.0) -> DataFrame:
     """Per topic partition: messages, unreadable messages, late messages and the worst lateness."""
     prepare(spark)
-    messages = read_table(spark, tables_dir, "trip_messages")
-    totals = topic.decode(messages).groupBy("topic_partition").agg(
-        F.count(F.lit(1)).alias("messages"), F.count_if(~F.col("readable")).alias("unreadable"))
-    late = lateness(messages, delay_seconds).groupBy("topic_partition").agg(
+    per_message = lateness(read_table(spark, tables_dir, "trip_messages"), delay_seconds)
+    return per_message.groupBy("topic_partition").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if(~F.col("readable")).alias("unreadable"),
         F.count_if("late").alias("late"),
         F.max(F.when(F.col("late"), F.col("behind_seconds"))).alias("max_late_seconds"))
-    return (totals.join(late, "topic_partition", "left")
-            .select("topic_partition", "messages", "unreadable",
-                    F.coalesce("late", F.lit(0)).cast("bigint").alias("late"), "max_late_seconds"))
 
 
 PUBLISH_FIELDS = ["lpep_pickup_datetime", "lpep_dropoff_datetime", "PULocationID", "DOLocationID",

@@ -7,7 +7,7 @@ parsed where they lie, in parallel, with the records' declared schema.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,25 +36,27 @@ RIDE_TIME_FIELDS = ["trip_pickup_date_time", "trip_dropoff_date_time"]
 TIME_PATTERN = "yyyy-MM-dd HH:mm:ss"
 
 
-def pages_until_first_empty(pages: DataFrame, records: Column, feed: str = "feed",
-                            page_number: str = "page_number") -> DataFrame:
-    """Pages of each feed before its first page with an empty record list.
+EMPTY_PAGE = r"^\s*\[\s*\]\s*$"
 
-    The stop page per feed is a grouped minimum over page metadata, joined
-    back; pages are never ordered or collected on the driver.
+
+def pages_until_first_empty(pages: DataFrame, feed: str = "feed", page_number: str = "page_number",
+                            body: str = "body") -> DataFrame:
+    """Pages of each feed before its first page whose body is an empty JSON list.
+
+    The stop page per feed is a grouped minimum over the page text (no JSON
+    parsing), joined back; pages are never ordered or collected on the driver.
     """
-    parsed = pages.withColumn("_records", records)
-    stops = (parsed.groupBy(feed)
-             .agg(F.min(F.when(F.size("_records") == 0, F.col(page_number))).alias("_stop")))
-    return (parsed.join(stops, feed, "left")
+    stops = (pages.groupBy(feed)
+             .agg(F.min(F.when(F.col(body).rlike(EMPTY_PAGE), F.col(page_number))).alias("_stop")))
+    return (pages.join(stops, feed, "left")
             .filter(F.col("_stop").isNull() | (F.col(page_number) < F.col("_stop")))
             .drop("_stop"))
 
 
 def ride_records(pages: DataFrame) -> DataFrame:
     """One row per ride on the pages taken, with its page id and position."""
-    taken = pages_until_first_empty(pages, F.from_json("body", T.ArrayType(RIDE_RECORD)))
-    rides = taken.select("page_id", F.posexplode("_records").alias("_pos", "r"))
+    taken = pages_until_first_empty(pages)
+    rides = taken.select("page_id", F.posexplode(F.from_json("body", T.ArrayType(RIDE_RECORD))).alias("_pos", "r"))
     fields = [F.to_timestamp(F.col("r")[f], TIME_PATTERN).alias(f) if f in RIDE_TIME_FIELDS
               else F.col("r")[f].alias(f) for f in RIDE_RECORD.names]
     return rides.select("page_id", "_pos", *fields)
