@@ -33,3 +33,8 @@ def money_mean_null_as_zero(col: Column | str) -> Column:
     """Mean where a NULL counts as 0 (it lowers the mean)."""
     c = F.coalesce(_c(col), F.lit(0.0))
     return F.try_divide(F.sum(c.cast(MONEY)).cast("double"), F.count(F.lit(1)).cast("double"))
+
+
+def share(predicate: Column) -> Column:
+    """Percentage of rows matching ``predicate`` (NULL when there are no rows)."""
+    return F.try_divide(F.count_if(predicate) * F.lit(100.0), F.count(F.lit(1)))

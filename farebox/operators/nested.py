@@ -76,8 +76,14 @@ def normalize(df: DataFrame, name: str, carry: list[str] | None = None) -> dict[
             sub = normalize(inner, child_name, carry=[PARENT_ID, LIST_IDX])
             tables.update(sub)
         elif isinstance(atype.elementType, T.ArrayType):
-            sub = normalize(child.withColumnRenamed("value", "value"), child_name, carry=[PARENT_ID, LIST_IDX])
+            sub = normalize(child, child_name, carry=[PARENT_ID, LIST_IDX])
             tables.update(sub)
         else:
             tables[child_name] = child
     return tables
+
+
+def join_child(parent: DataFrame, child: DataFrame, how: str = "inner") -> DataFrame:
+    """Reattach child rows to their parent rows by the parent's ``_row_id``."""
+    c = child.withColumnRenamed(ROW_ID, "_child_row_id")
+    return parent.join(c, parent[ROW_ID] == c[PARENT_ID], how)

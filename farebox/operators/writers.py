@@ -170,12 +170,17 @@ def upsert(spark: SparkSession, batch: DataFrame, target: str, keys: list[str],
            partition_col: str) -> None:
     """Batch rows replace target rows with the same key; other rows stay.
 
-    Only partitions holding a batch key are rewritten.
+    The batch is materialised once (it is used three times: its partitions,
+    its keys and its rows), then only partitions holding a batch key are
+    rewritten.
     """
+    batch, batch_path = stage_copy(spark, batch, "upsert-batch")
     touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
-    current = read_or_empty(spark, target, batch).filter(F.col(partition_col).isin(touched))
-    kept = current.join(batch.select(*keys), keys, "left_anti")
-    replace_partitions(spark, kept.unionByName(batch), target, partition_col, touched, "upsert")
+    if touched:
+        current = read_or_empty(spark, target, batch).filter(F.col(partition_col).isin(touched))
+        kept = current.join(batch.select(*keys), keys, "left_anti")
+        replace_partitions(spark, kept.unionByName(batch), target, partition_col, touched, "upsert")
+    remove_own_folder(spark, batch_path.rsplit("/", 1)[0])
 
 
 def delete_insert(spark: SparkSession, batch: DataFrame, target: str, key: str) -> None:
@@ -184,10 +189,11 @@ def delete_insert(spark: SparkSession, batch: DataFrame, target: str, key: str)
     ``key`` is the partition column, so the replaced rows are whole partitions.
     An empty batch removes nothing.
     """
+    batch, batch_path = stage_copy(spark, batch, "delete-insert-batch")
     touched = [r[0] for r in batch.select(key).distinct().collect()]
-    if not touched:
-        return
-    replace_partitions(spark, batch, target, key, touched, "delete-insert", reads_target=False)
+    if touched:
+        replace_partitions(spark, batch, target, key, touched, "delete-insert", reads_target=False)
+    remove_own_folder(spark, batch_path.rsplit("/", 1)[0])
 
 
 def insert_new(spark: SparkSession, batch: DataFrame, target: str, key: str,

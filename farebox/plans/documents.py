@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions.codes import map_labels
-from farebox.functions.measures import money_sum
+from farebox.functions.measures import money_sum, share
 from farebox.operators.nested import ROW_ID, normalize
 from farebox.operators.ranking import first_per_key, top_k
 from farebox.sources.pages import RIDE_RECORD, book_docs, ride_records
@@ -59,8 +59,7 @@ def ride_summary(rides_df: DataFrame) -> DataFrame:
         F.min("trip_pickup_date_time").alias("first_pickup"),
         F.max("trip_pickup_date_time").alias("last_pickup"),
         total.alias("total"),
-        F.try_divide(F.count_if(F.col("payment_type") == "Credit") * F.lit(100.0), total)
-        .alias("credit_card_percentage"),
+        share(F.col("payment_type") == "Credit").alias("credit_card_percentage"),
         money_sum("tip_amount").alias("total_tips"),
     )
 

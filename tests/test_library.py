@@ -107,3 +107,19 @@ def test_write_strategies_round_trip(spark):
     empty = spark.createDataFrame([], schema)
     replace_interval(spark, empty, target, "p", F.col("p") == "c", ["c"])
     assert sorted(r["k"] for r in spark.read.parquet(target).collect()) == [1, 2, 5, 9]
+
+
+def test_join_child_restores_lists(spark):
+    from farebox.operators.nested import join_child, normalize
+    df = spark.createDataFrame([("a", ["x", "y"]), ("b", [])], "id string, tags array<string>") \
+        .withColumn("_row_id", F.md5("id"))
+    tables = normalize(df, "root")
+    joined = join_child(tables["root"], tables["root__tags"]).orderBy("_list_idx")
+    assert [(r["id"], r["value"]) for r in joined.collect()] == [("a", "x"), ("a", "y")]
+
+
+def test_share_is_null_without_rows(spark):
+    from farebox.functions.measures import share
+    df = spark.createDataFrame([(1,), (2,), (3,), (4,)], "x int")
+    assert df.agg(share(F.col("x") > 3)).first()[0] == 25.0
+    assert df.limit(0).agg(share(F.col("x") > 3)).first()[0] is None
