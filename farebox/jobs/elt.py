@@ -139,27 +139,37 @@ def daily_fare_report(spark: SparkSession, tables_dir: str, start: str = DEFAULT
     return _report_table(spark, root)
 
 
-def consecutive_window_runs(spark: SparkSession, tables_dir: str, month: str = "2019-03",
-                            root: str | None = None) -> DataFrame:
-    """Run the pipeline day by day over a month; returns the final report.
+def run_days(spark: SparkSession, tables_dir: str, root: str, days: list[_dt.datetime]) -> list[_dt.date]:
+    """Run the pipeline once per day window ``[d, d+1)`` in date order; returns the days run.
 
-    Finished days are recorded in ``root/run_log``; rerunning with the same
-    root resumes at the first day not yet done.
+    Finished days are recorded in ``root/run_log``; a rerun with the same
+    root starts at the first day not yet done.
     """
-    prepare(spark)
-    root = root or new_run_dir(spark, "consecutive_window_runs")
-    first = as_datetime(month)
-    days = [first + _dt.timedelta(days=i) for i in range(32)]
-    days = [d for d in days if d.month == first.month]
     log = f"{root}/run_log"
     done = set()
     if path_exists(spark, log):
         done = {r["window_start"] for r in spark.read.parquet(log).select("window_start").collect()}
-    for day in days:
+    ran = []
+    for day in sorted(days):
         if day.date() in done:
             continue
         run_window(spark, tables_dir, root, day, day + _dt.timedelta(days=1))
         writers.append(spark.createDataFrame([(day.date(),)], "window_start date"), log)
+        ran.append(day.date())
+    return ran
+
+
+def consecutive_window_runs(spark: SparkSession, tables_dir: str, month: str = "2019-03",
+                            root: str | None = None) -> DataFrame:
+    """Run the pipeline day by day over a month; returns the final report.
+
+    With an existing ``root`` the run resumes at the first day not yet done.
+    """
+    prepare(spark)
+    root = root or new_run_dir(spark, "consecutive_window_runs")
+    first = as_datetime(month)
+    days = [first + _dt.timedelta(days=i) for i in range(32)]
+    run_days(spark, tables_dir, root, [d for d in days if d.month == first.month])
     return _report_table(spark, root)
 
 

@@ -74,3 +74,14 @@ def test_load_history_audit(spark, sf_small):
     hist = jobs.load_history_audit(spark, sf_small)
     assert hist.count() == 8
     assert hist.select("load_id").distinct().count() == 2
+
+
+def test_normalize_nested_lists_of_lists(spark):
+    df = spark.createDataFrame([("a", [["x", "y"], [], ["z"]])], "id string, grid array<array<string>>") \
+        .withColumn("_row_id", F.md5("id"))
+    tables = normalize(df, "root")
+    assert set(tables) == {"root", "root__grid", "root__grid__value"}
+    inner = tables["root__grid__value"].orderBy("value").collect()
+    assert [r["value"] for r in inner] == ["x", "y", "z"]
+    outer_ids = {r["_row_id"] for r in tables["root__grid"].collect()}
+    assert {r["_parent_id"] for r in inner} <= outer_ids

@@ -50,3 +50,19 @@ def test_missing_month_raises(spark, sf_small):
     from farebox.plans.elt import MissingMonth
     with pytest.raises(MissingMonth):
         jobs.ingest_trips_with_ids(spark, sf_small, start="2030-01-01", end="2030-02-01")
+
+
+def test_day_runs_resume_and_equal_one_run(spark, sf_small):
+    import datetime as dt
+
+    days = [dt.datetime(2019, 3, d) for d in (4, 5, 6)]
+    root = new_run_dir(spark, "test-days")
+    assert jobs.run_days(spark, sf_small, root, days[:2]) == [d.date() for d in days[:2]]
+    assert jobs.run_days(spark, sf_small, root, days) == [days[2].date()]
+    assert jobs.run_days(spark, sf_small, root, days) == []
+    daily = rows_of(jobs._report_table(spark, root).toPandas())
+    whole = new_run_dir(spark, "test-days-whole")
+    jobs.run_window(spark, sf_small, whole, "2019-03-04", "2019-03-07")
+    assert daily == rows_of(jobs._report_table(spark, whole).toPandas())
+    staged_daily = rows_of(jobs._staged_table(spark, root).toPandas())
+    assert staged_daily == rows_of(jobs._staged_table(spark, whole).toPandas())
