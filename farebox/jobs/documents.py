@@ -5,7 +5,8 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from farebox.operators import writers
 from farebox.plans import documents as docs
@@ -17,6 +18,13 @@ def new_load_id() -> str:
     return f"{_dt.datetime.now(_dt.timezone.utc):%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:8]}"
 
 
+def _write_counted(df: DataFrame, path: str, write) -> int:
+    """Write ``df`` with ``write(df, path)`` and return the rows written, counted during the write."""
+    obs = Observation(f"rows-{uuid.uuid4().hex[:8]}")
+    write(df.observe(obs, F.count(F.lit(1)).alias("rows")), path)
+    return int(obs.get.get("rows", 0))
+
+
 def record_loads(spark: SparkSession, root: str, load_id: str, counts: dict[str, int]) -> None:
     """Append ``(load_id, table_name, row_count)`` rows to ``root/_loads``."""
     rows = [(load_id, t, int(n)) for t, n in counts.items()]
@@ -31,8 +39,7 @@ def load_rides(spark: SparkSession, pages: DataFrame, root: str) -> str:
     # Stage once: the all-null test and the write then read the parsed rides.
     staged, staged_path = writers.stage_copy(spark, rides, "rides-load")
     rides = docs.drop_all_null(staged, keep=["_load_id", "_row_id"])
-    writers.append(rides, f"{root}/rides")
-    record_loads(spark, root, load_id, {"rides": rides.count()})
+    record_loads(spark, root, load_id, {"rides": _write_counted(rides, f"{root}/rides", writers.append)})
     writers.remove_own_folder(spark, staged_path.rsplit("/", 1)[0])
     return load_id
 
@@ -48,8 +55,7 @@ def load_books(spark: SparkSession, responses: DataFrame, root: str) -> str:
     tables = docs.book_tables(books, load_id)
     counts = {}
     for name in docs.BOOK_TABLES:
-        writers.replace_table(tables[name], f"{root}/{name}")
-        counts[name] = spark.read.parquet(f"{root}/{name}").count()
+        counts[name] = _write_counted(tables[name], f"{root}/{name}", writers.replace_table)
     record_loads(spark, root, load_id, counts)
     writers.remove_own_folder(spark, staged_path.rsplit("/", 1)[0])
     return load_id
