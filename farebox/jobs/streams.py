@@ -37,7 +37,8 @@ def _run(spark: SparkSession, tables_dir: str, name: str, aggregate, keys, time_
     prepare(spark)
     stream = KeyedWindowStream(spark, _topic_source(spark, tables_dir), new_run_dir(spark, name), name,
                                aggregate, keys, time_key, drop_null_key)
-    stream.run_available()
+    # The landed topic is complete: end of input is known before the run, so
+    # one run processes everything and flushes every window.
     stream.finish()
     return stream
 

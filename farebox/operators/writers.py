@@ -202,23 +202,20 @@ def insert_new(spark: SparkSession, batch: DataFrame, target: str, key: str,
 
     Duplicates inside one batch are all inserted. ``target_filter`` may
     restrict the target rows that can possibly match (it must not exclude any
-    row whose key could equal a batch key); it is pushed to the scan.
-    Returns the number of inserted rows.
+    row whose key could equal a batch key); it is pushed to the scan. The
+    anti join and the append are one job (an append may read its own
+    target: the files it reads are listed before any new file is
+    committed), so a failed load commits nothing. Returns the rows inserted.
     """
+    fresh = batch
     if path_exists(spark, target):
         existing = spark.read.parquet(target)
         if target_filter is not None:
             existing = existing.filter(target_filter)
         fresh = batch.join(existing.select(key), key, "left_anti")
-        # The anti join reads the target; stage before appending to it.
-        fresh, staged_path = stage_copy(spark, fresh, "insert-new")
-    else:
-        fresh, staged_path = batch, None
-    count = fresh.count()
-    append(fresh, target, partition_by)
-    if staged_path:
-        remove_own_folder(spark, staged_path.rsplit("/", 1)[0])
-    return count
+    obs = Observation(f"insert-new-{uuid.uuid4().hex[:8]}")
+    append(fresh.observe(obs, F.count(F.lit(1)).alias("rows")), target, partition_by)
+    return int(obs.get.get("rows", 0))
 
 
 def write_clustered(df: DataFrame, path: str, partition_col: str, cluster_by: list[str],
