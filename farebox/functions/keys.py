@@ -2,8 +2,8 @@
 
 Both render every value as fixed text first, so the digest of a row is the
 same on every run and every engine that follows the same rendering:
-timestamps as ``yyyy-MM-dd HH:mm:ss.SSSSSS``, doubles as decimals with six
-fraction digits, integers and text as they are.
+timestamps as microseconds since the epoch (UTC wall clock), doubles as
+decimals with six fraction digits, integers and text as they are.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 # Marks a NULL inside a surrogate key; no rendered value can equal it.
 NULL_SENTINEL = "\\N"
 KEY_SEPARATOR = "|"
@@ -22,7 +21,7 @@ def as_text(col: Column | str, dtype: T.DataType | None = None) -> Column:
     """Render one value as stable text (NULL stays NULL)."""
     c = F.col(col) if isinstance(col, str) else col
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.date_format(c.cast("timestamp"), TIMESTAMP_TEXT)
+        return F.unix_micros(c.cast("timestamp")).cast("string")
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
         return c.cast(T.DecimalType(38, 6)).cast("string")
     return c.cast("string")

@@ -106,7 +106,7 @@ def backfill_months_by_hash(spark: SparkSession, tables_dir: str, start: str = "
 
 def _text(col: str, kind: str) -> str:
     if kind == "ts":
-        return f"COALESCE(strftime({col}, '%Y-%m-%d %H:%M:%S.%f'), '')"
+        return f"COALESCE(CAST(epoch_us({col}) AS VARCHAR), '')"
     if kind == "num":
         return f"COALESCE(CAST(CAST({col} AS DECIMAL(38,6)) AS VARCHAR), '')"
     return f"COALESCE(CAST({col} AS VARCHAR), '')"
