@@ -197,22 +197,24 @@ def delete_insert(spark: SparkSession, batch: DataFrame, target: str, key: str)
 
 
 def insert_new(spark: SparkSession, batch: DataFrame, target: str, key: str,
-               target_filter: Column | None = None, partition_by: list[str] | None = None) -> int:
+               target_filter: Column | None = None, partition_by: list[str] | None = None,
+               dedupe_batch: bool = False) -> int:
     """Append batch rows whose ``key`` is absent from the target; never update.
 
-    Duplicates inside one batch are all inserted. ``target_filter`` may
+    Duplicates inside one batch are all inserted, unless ``dedupe_batch``
+    keeps one row per key. ``target_filter`` may
     restrict the target rows that can possibly match (it must not exclude any
     row whose key could equal a batch key); it is pushed to the scan. The
     anti join and the append are one job (an append may read its own
     target: the files it reads are listed before any new file is
     committed), so a failed load commits nothing. Returns the rows inserted.
     """
-    fresh = batch
+    fresh = batch.dropDuplicates([key]) if dedupe_batch else batch
     if path_exists(spark, target):
         existing = spark.read.parquet(target)
         if target_filter is not None:
             existing = existing.filter(target_filter)
-        fresh = batch.join(existing.select(key), key, "left_anti")
+        fresh = fresh.join(existing.select(key), key, "left_anti")
     obs = Observation(f"insert-new-{uuid.uuid4().hex[:8]}")
     append(fresh.observe(obs, F.count(F.lit(1)).alias("rows")), target, partition_by)
     return int(obs.get.get("rows", 0))

@@ -123,3 +123,22 @@ def test_share_is_null_without_rows(spark):
     df = spark.createDataFrame([(1,), (2,), (3,), (4,)], "x int")
     assert df.agg(share(F.col("x") > 3)).first()[0] == 25.0
     assert df.limit(0).agg(share(F.col("x") > 3)).first()[0] is None
+
+
+def test_insert_new_keeps_or_drops_batch_repeats(spark):
+    from farebox.operators.writers import insert_new
+    root = new_run_dir(spark, "test-insert")
+    batch = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3)], "k string, v int")
+    assert insert_new(spark, batch, f"{root}/all", "k") == 3
+    assert insert_new(spark, batch, f"{root}/all", "k") == 0
+    assert insert_new(spark, batch, f"{root}/one", "k", dedupe_batch=True) == 2
+
+
+def test_format_writer_and_views(spark):
+    from farebox.operators.writers import create_view, write_table
+    path = new_run_dir(spark, "test-format") + "/t"
+    df = spark.createDataFrame([(1, "x")], "id int, s string")
+    write_table(df, "json", {"compression": "none"}, path=path)
+    assert spark.read.json(path).count() == 1
+    create_view(spark, "SELECT 41 + 1 AS answer", "answer_view")
+    assert spark.table("answer_view").first()["answer"] == 42

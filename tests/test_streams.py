@@ -96,3 +96,21 @@ def test_lateness_chunks_agree_with_one_window(spark, sf_small):
     whole = {(r["topic_offset"], r["late"], r["behind_seconds"])
              for r in jobs.lateness(msgs, chunk=10**9).collect()}
     assert small == whole and any(late for _, late, _ in small)
+
+
+def test_upsert_sink_keeps_keys_unique(spark, sf_small):
+    msgs = spark.read.parquet(f"{sf_small}/trip_messages.parquet")
+    root = new_run_dir(spark, "test-stream-upsert")
+    landing = f"{root}/landing"
+    stream = KeyedWindowStream(spark, lambda: topic.read_topic(spark, landing, max_files_per_trigger=1),
+                               root, "counts", tumbling_count, ["window_start", "PULocationID"],
+                               "window_start", upsert=True)
+    for lo, hi in [(0, 1000), (1000, 10**9)]:
+        msgs.filter((F.col("topic_offset") >= lo) & (F.col("topic_offset") < hi)).coalesce(1) \
+            .write.mode("append").parquet(landing)
+        stream.run_available()
+    stream.finish()
+    got = stream.table(jobs.COUNTS_SCHEMA)
+    assert got.groupBy("window_start", "PULocationID").count().filter("count > 1").count() == 0
+    exact = duckdb_result(sf_small, jobs.FIVE_MINUTE_ZONE_COUNTS_SQL)
+    assert 0.98 * len(exact) <= got.count() <= len(exact)
