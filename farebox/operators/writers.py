@@ -214,7 +214,9 @@ def insert_new(spark: SparkSession, batch: DataFrame, target: str, key: str,
         existing = spark.read.parquet(target)
         if target_filter is not None:
             existing = existing.filter(target_filter)
-        fresh = fresh.join(existing.select(key), key, "left_anti")
+        # Distinct target keys: the partial distinct collapses repeated rows of
+        # one key inside each task, so a key with many copies cannot skew the join.
+        fresh = fresh.join(existing.select(key).distinct(), key, "left_anti")
     obs = Observation(f"insert-new-{uuid.uuid4().hex[:8]}")
     append(fresh.observe(obs, F.count(F.lit(1)).alias("rows")), target, partition_by)
     return int(obs.get.get("rows", 0))

@@ -24,7 +24,7 @@ from farebox.functions.measures import money_mean_null_as_zero, money_sum
 from farebox.functions.timefns import as_datetime, in_window, month_starts, next_month
 from farebox.operators.conform import normalize_names, rename_aliases, union_evolving
 from farebox.operators.joins import maybe_broadcast
-from farebox.operators.ranking import first_per_key
+from farebox.operators.ranking import first_per_key, first_per_key_combined
 
 # Normalised service-specific names mapped onto shared ones.
 ALIASES = {
@@ -90,11 +90,11 @@ def stage_by_content(ingested: DataFrame, payments: DataFrame, start, end) -> Da
         "payment_type", F.col("payment_type").cast("bigint"))
     labels = maybe_broadcast(payments.select(F.col("payment_type_id").cast("bigint").alias("_pid"),
                                              "payment_type_name"))
-    labelled = clipped.join(labels, F.col("payment_type") == F.col("_pid"), "left")
-    kept = first_per_key(labelled, DEDUPE_KEY, [F.col("total_amount").asc_nulls_last(),
-                                                F.col("taxi_type").asc_nulls_last(),
-                                                F.col("payment_type").asc_nulls_last()])
-    return kept.select(*STAGED_COLUMNS)
+    labelled = clipped.join(labels, F.col("payment_type") == F.col("_pid"), "left").select(*STAGED_COLUMNS)
+    # The label follows from the payment code, so rows equal on the order
+    # columns are equal on every kept column and either may survive.
+    return first_per_key_combined(labelled, DEDUPE_KEY, [("total_amount", "asc"), ("taxi_type", "asc"),
+                                                         ("payment_type", "asc")])
 
 
 def daily_fare_report(staged: DataFrame, start, end) -> DataFrame:

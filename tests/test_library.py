@@ -142,3 +142,15 @@ def test_format_writer_and_views(spark):
     assert spark.read.json(path).count() == 1
     create_view(spark, "SELECT 41 + 1 AS answer", "answer_view")
     assert spark.table("answer_view").first()["answer"] == 42
+
+
+def test_first_per_key_combined_matches_window(spark):
+    from farebox.operators.ranking import first_per_key, first_per_key_combined
+    rows = [("k1", 3.0, "b", 9), ("k1", None, "a", 1), ("k1", 3.0, "a", 2), ("k2", None, None, 5),
+            ("k2", None, "z", None), ("k3", 1.0, "x", 1)] + [("hot", 1.0, "y", 7)] * 50 + [("hot", 0.5, "y", 8)]
+    df = spark.createDataFrame(rows, "k string, amount double, tag string, code int")
+    combined = first_per_key_combined(df, ["k"], [("amount", "asc"), ("tag", "asc"), ("code", "desc")])
+    window = first_per_key(df, ["k"], [F.col("amount").asc_nulls_last(), F.col("tag").asc_nulls_last(),
+                                       F.col("code").desc_nulls_last()])
+    assert sorted(map(tuple, combined.collect()), key=str) == sorted(map(tuple, window.collect()), key=str)
+    assert combined.columns == df.columns
