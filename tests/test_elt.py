@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from farebox.jobs import elt as jobs
 from farebox.session import new_run_dir
