@@ -65,3 +65,25 @@ def test_day_runs_resume_and_equal_one_run(spark, sf_small):
     assert daily == rows_of(jobs._report_table(spark, whole).toPandas())
     staged_daily = rows_of(jobs._staged_table(spark, root).toPandas())
     assert staged_daily == rows_of(jobs._staged_table(spark, whole).toPandas())
+
+
+def test_overlapping_windows_equal_one_run(spark, sf_small):
+    root = new_run_dir(spark, "test-overlap")
+    jobs.run_window(spark, sf_small, root, "2019-03-10", "2019-03-12")
+    jobs.run_window(spark, sf_small, root, "2019-03-11", "2019-03-13")
+    whole = new_run_dir(spark, "test-overlap-whole")
+    jobs.run_window(spark, sf_small, whole, "2019-03-10", "2019-03-13")
+    assert rows_of(jobs._staged_table(spark, root).toPandas()) == rows_of(jobs._staged_table(spark, whole).toPandas())
+    assert rows_of(jobs._report_table(spark, root).toPandas()) == rows_of(jobs._report_table(spark, whole).toPandas())
+
+
+def test_partial_day_window_keeps_rest_of_day(spark, sf_small):
+    root = new_run_dir(spark, "test-partial")
+    jobs.run_window(spark, sf_small, root, "2019-03-10", "2019-03-11")
+    before = jobs._staged_table(spark, root)
+    outside = before.filter("pickup_datetime < TIMESTAMP '2019-03-10 12:00:00'").count()
+    before_rows = rows_of(before.toPandas())
+    jobs.run_window(spark, sf_small, root, "2019-03-10 12:00:00", "2019-03-11")
+    after = jobs._staged_table(spark, root)
+    assert after.filter("pickup_datetime < TIMESTAMP '2019-03-10 12:00:00'").count() == outside
+    assert rows_of(after.toPandas()) == before_rows

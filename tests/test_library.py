@@ -154,3 +154,20 @@ def test_first_per_key_combined_matches_window(spark):
                                        F.col("code").desc_nulls_last()])
     assert sorted(map(tuple, combined.collect()), key=str) == sorted(map(tuple, window.collect()), key=str)
     assert combined.columns == df.columns
+
+
+def test_failed_loads_leave_target_unchanged(spark):
+    from farebox.operators.writers import insert_new, upsert
+    root = new_run_dir(spark, "test-fail")
+    good = spark.createDataFrame([("a", 1, "p")], "k string, v int, part string")
+    insert_new(spark, good, f"{root}/t", "k")
+    upsert(spark, good, f"{root}/u", ["k"], "part")
+    # The batch fails while it is computed (integer division by zero under ANSI rules).
+    bad = spark.createDataFrame([("b", 0, "p")], "k string, v int, part string") \
+        .withColumn("v", (F.lit(1) / F.col("v")).cast("int"))
+    for action in (lambda: insert_new(spark, bad, f"{root}/t", "k"),
+                   lambda: upsert(spark, bad, f"{root}/u", ["k"], "part")):
+        with pytest.raises(Exception):
+            action()
+    assert [tuple(r) for r in spark.read.parquet(f"{root}/t").collect()] == [("a", 1, "p")]
+    assert [(r["k"], r["v"]) for r in spark.read.parquet(f"{root}/u").collect()] == [("a", 1)]
