@@ -12,8 +12,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Marks a NULL inside a surrogate key; no rendered value can equal it.
-NULL_SENTINEL = "\\N"
+# Marks a NULL field of a surrogate key; a present value is written as
+# "<length>:<text>", which never equals it.
+NULL_MARK = "-"
 KEY_SEPARATOR = "|"
 
 
@@ -43,10 +44,13 @@ def row_fingerprint(schema: T.StructType, cols: list[str]) -> Column:
 
 
 def surrogate_key(schema: T.StructType, cols: list[str]) -> Column:
-    """MD5 over separator-joined texts with a NULL sentinel.
+    """MD5 over length-prefixed field texts with a NULL marker.
 
-    Two rows get the same key exactly when they agree on every column, NULL
-    matching only NULL.
+    Each present value is written as ``<length>:<text>`` and NULL as ``-``,
+    so the joined text is unambiguous whatever the values contain: two rows
+    get the same key exactly when they agree on every column, NULL matching
+    only NULL.
     """
-    parts = [F.coalesce(t, F.lit(NULL_SENTINEL)) for t in _rendered(schema, cols)]
+    parts = [F.when(t.isNull(), F.lit(NULL_MARK)).otherwise(
+        F.concat(F.length(t).cast("string"), F.lit(":"), t)) for t in _rendered(schema, cols)]
     return F.md5(F.concat_ws(KEY_SEPARATOR, *parts))

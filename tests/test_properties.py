@@ -70,3 +70,40 @@ def test_lateness_matches_brute_force(spark, seconds, chunk):
         assert got[off] == expect, (off, seconds)
         if readable:
             best = s if best is None else max(best, s)
+
+
+rows_strategy = st.lists(
+    st.tuples(st.sampled_from(["k1", "k2", None]),
+              st.one_of(st.none(), st.sampled_from([0.5, 1.0, 2.0])),
+              st.one_of(st.none(), st.sampled_from(["a", "b"])),
+              st.one_of(st.none(), st.integers(min_value=-2, max_value=2))),
+    min_size=1, max_size=20)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=rows_strategy)
+def test_combined_dedupe_equals_window(spark, rows):
+    from pyspark.sql import functions as F
+
+    from farebox.operators.ranking import first_per_key, first_per_key_combined
+    df = spark.createDataFrame(rows, "k string, amount double, tag string, code int")
+    combined = first_per_key_combined(df, ["k"], [("amount", "asc"), ("tag", "asc"), ("code", "desc")])
+    window = first_per_key(df, ["k"], [F.col("amount").asc_nulls_last(), F.col("tag").asc_nulls_last(),
+                                       F.col("code").desc_nulls_last()])
+    assert sorted(map(tuple, combined.collect()), key=str) == sorted(map(tuple, window.collect()), key=str)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(st.one_of(st.none(), st.sampled_from(["1", "12", "", "\\N"])),
+                               st.one_of(st.none(), st.sampled_from([1, 2, 23])),
+                               st.one_of(st.none(), st.sampled_from([dt.datetime(2020, 1, 1),
+                                                                     dt.datetime(2020, 1, 1, 0, 0, 0, 1)]))),
+                     min_size=2, max_size=12))
+def test_surrogate_key_equal_exactly_when_values_equal(spark, rows):
+    from farebox.functions.keys import surrogate_key
+    df = spark.createDataFrame(rows, "a string, b int, c timestamp")
+    keyed = df.select("a", "b", "c", surrogate_key(df.schema, ["a", "b", "c"]).alias("k")).collect()
+    for x in keyed:
+        for y in keyed:
+            same_values = (x["a"], x["b"], x["c"]) == (y["a"], y["b"], y["c"])
+            assert (x["k"] == y["k"]) == same_values, (x, y)
