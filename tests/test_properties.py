@@ -107,3 +107,33 @@ def test_surrogate_key_equal_exactly_when_values_equal(spark, rows):
         for y in keyed:
             same_values = (x["a"], x["b"], x["c"]) == (y["a"], y["b"], y["c"])
             assert (x["k"] == y["k"]) == same_values, (x, y)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(feeds=st.dictionaries(st.sampled_from(["f1", "f2", "f3"]),
+                             st.lists(st.sampled_from(["[]", " [ ] ", '[{"a":1}]', '[{"a":2},{"a":3}]']),
+                                      min_size=1, max_size=6),
+                             min_size=1, max_size=3))
+def test_pages_stop_at_first_empty_page(spark, feeds):
+    from farebox.sources.pages import pages_until_first_empty
+    rows = [(f, n + 1, body) for f, bodies in feeds.items() for n, body in enumerate(bodies)]
+    # Pages are shuffled on purpose: order must come from page numbers, not arrival.
+    df = spark.createDataFrame(list(reversed(rows)), "feed string, page_number int, body string")
+    got = sorted((r["feed"], r["page_number"]) for r in pages_until_first_empty(df).collect())
+    want = []
+    for f, bodies in feeds.items():
+        for n, body in enumerate(bodies):
+            if body.replace(" ", "") == "[]":
+                break
+            want.append((f, n + 1))
+    assert got == sorted(want)
+
+
+@given(start=st.dates(min_value=dt.date(2018, 11, 1), max_value=dt.date(2020, 2, 28)),
+       days=st.integers(min_value=-40, max_value=400))
+def test_month_starts_cover_exactly_the_overlapping_months(start, days):
+    from farebox.functions.timefns import month_starts
+    end = start + dt.timedelta(days=days)
+    got = month_starts(start.isoformat(), end.isoformat())
+    want = sorted({(start + dt.timedelta(days=i)).replace(day=1) for i in range(max(days, 0))})
+    assert got == want
