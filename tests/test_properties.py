@@ -137,3 +137,68 @@ def test_month_starts_cover_exactly_the_overlapping_months(start, days):
     got = month_starts(start.isoformat(), end.isoformat())
     want = sorted({(start + dt.timedelta(days=i)).replace(day=1) for i in range(max(days, 0))})
     assert got == want
+
+
+field_choices = {
+    "base": ["B00001", '"B00002"', "", '""'],
+    "time": ["2019-01-01 10:00:00", "2019-02-30 25:61:00", "", "yesterday"],
+    "int": ["1", "265", "", "x1"],
+}
+
+
+def _expected(line):
+    header = ("dispatching_base_num,pickup_datetime,dropOff_datetime,PUlocationID,DOlocationID,"
+              "SR_Flag,Affiliated_base_number")
+    if line == header:
+        return "header", None
+    if line == "":
+        return "empty", None
+    parts = line.split(",")
+    if len(parts) != 7:
+        return "malformed", None
+    values, bad = [], False
+    for text, kind in zip(parts, ["text", "time", "time", "int", "int", "int", "text"]):
+        if len(text) >= 2 and text.startswith('"') and text.endswith('"'):
+            text = text[1:-1]
+        if text == "":
+            values.append(None)
+            continue
+        if kind == "time":
+            try:
+                values.append(dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S"))
+            except ValueError:
+                values.append(None)
+                bad = True
+        elif kind == "int":
+            values.append(int(text) if text.isdigit() else None)
+            bad = bad or not text.isdigit()
+        else:
+            values.append(text)
+    return ("bad_value" if bad else "ok"), values
+
+
+line_strategy = st.one_of(
+    st.just(""),
+    st.just("dispatching_base_num,pickup_datetime,dropOff_datetime,PUlocationID,DOlocationID,"
+            "SR_Flag,Affiliated_base_number"),
+    st.tuples(st.sampled_from(field_choices["base"]), st.sampled_from(field_choices["time"]),
+              st.sampled_from(field_choices["time"]), st.sampled_from(field_choices["int"]),
+              st.sampled_from(field_choices["int"]), st.sampled_from(field_choices["int"]),
+              st.sampled_from(field_choices["base"]), st.integers(min_value=-1, max_value=1))
+    .map(lambda t: ",".join(t[:7][: 7 + t[7]] if t[7] <= 0 else list(t[:7]) + ["extra"])),
+)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(lines=st.lists(line_strategy, min_size=1, max_size=15))
+def test_line_classification_matches_brute_force(spark, lines):
+    from farebox.sources.csv_lines import FHV_FIELDS, classify_lines
+    # Made-up CSV lines for the test, mixing quoting, empty, impossible and malformed fields.
+    df = spark.createDataFrame([(i, "fhv_tripdata_2019-01.csv", i + 1, ln) for i, ln in enumerate(lines)],
+                               "line_id bigint, file_name string, line_no bigint, line string")
+    got = {r["line_id"]: r for r in classify_lines(df).collect()}
+    for i, line in enumerate(lines):
+        kind, values = _expected(line)
+        assert got[i]["line_kind"] == kind, (line, got[i]["line_kind"])
+        if values is not None:
+            assert [got[i][n] for n in FHV_FIELDS] == values, line
