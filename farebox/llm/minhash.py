@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import random
 from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A fingerprint has one byte for each of 256 bins: the low bits of the smallest
-# shingle hash there. A hash's top byte names its bin.
-BINS, BITS = 256, 8
+# A fingerprint has one byte for each of 256 bins: the smallest shingle hash there,
+# reduced to 1-255 (translate() would drop a zero). A hash's top byte names its bin.
+BINS, BITS, VALUES = 256, 8, 255
 SHINGLE_WORDS = 5
 
 
@@ -26,62 +27,50 @@ def _shingle_hashes(text: Column) -> Column:
     return _let(words, lambda w: F.when(F.size(w) >= SHINGLE_WORDS, runs(w)).otherwise(F.array(F.xxhash64(w))))
 
 
-def _bin(value: Column) -> Column:
-    return F.shiftrightunsigned(value, 56).cast("int")
+# One character per bin, and for each bin the order in which it asks the others for a value.
+SLOTS = "".join(map(chr, range(BINS)))
+ORDERS = ["".join(random.Random(slot).sample(SLOTS, BINS)) for slot in range(BINS)]
 
 
-def _probe(slot: Column, attempt: Column) -> Column:
-    """The bin that an empty bin asks at its nth attempt: each of the 256 once, in an order of its own."""
-    mixed = F.hash(slot)
-    return (F.pmod(mixed, F.lit(BINS)) + attempt * F.pmod(F.shiftright(mixed, 8), F.lit(BINS)).bitwiseOR(F.lit(1))) % BINS
+def _translated(text: Column, characters: Column, into: Column) -> Column:
+    return F.call_function("translate", text, characters, into)
 
 
 def _densified(minima: Column) -> Column:
-    """One value per bin: its own minimum, or that of the first filled bin it asks."""
-    slots = F.sequence(F.lit(0), F.lit(BINS - 1))
+    """One character per bin: its own value, or that of the first filled bin it asks."""
+    joined = lambda values: F.array_join(F.transform(minima, values), "")
+    filled = joined(lambda v: F.char(F.shiftrightunsigned(v, 64 - BITS)))
+    values = joined(lambda v: F.char(F.pmod(v, F.lit(VALUES)) + 1))
+    orders = F.array(*map(F.lit, ORDERS))
 
-    def fill(at: Column) -> Column:
-        def attempt(state: Column, n: Column) -> Column:
-            found = F.filter(state["left"], lambda i: F.get(at, _probe(i, n)) > 0)
-            return F.when(F.size(state["left"]) == 0, state).otherwise(F.struct(
-                F.filter(state["left"], lambda i: F.get(at, _probe(i, n)) == 0).alias("left"),
-                F.concat(state["bins"], found).alias("bins"),
-                F.concat(state["places"], F.transform(found, lambda i: F.get(at, _probe(i, n)))).alias("places")))
+    def ask(bins: Column, own: Column, empty: Column) -> Column:
+        # Trimming the empty bins off the start of an order leaves the first filled one in front.
+        first_filled = lambda slot: F.substring(F.call_function("ltrim", empty, F.get(orders, F.ascii(slot))), 1, 1)
+        asked = F.array_join(F.transform(F.split(empty, ""), first_filled), "")
+        return _translated(F.lit(SLOTS), F.concat(bins, empty), F.concat(own, _translated(asked, bins, own)))
 
-        start = F.struct(F.filter(slots, lambda i: F.get(at, i) == 0).alias("left"),
-                         F.array().cast("array<int>").alias("bins"), F.array().cast("array<int>").alias("places"))
-        filled = F.aggregate(F.sequence(F.lit(0), F.lit(BINS - 1)), start, attempt)
-        own = lambda f: F.transform(slots, lambda i: F.get(minima, F.when(F.get(at, i) > 0, F.get(at, i)).otherwise(
-            F.get(f["places"], F.array_position(f["bins"], i).cast("int") - 1)) - 1))
-        return _let(filled, own)
-
-    taken = F.transform(minima, _bin)
-    return _let(_let(taken, lambda t: F.transform(slots, lambda i: F.array_position(t, i).cast("int"))), fill)
+    return _let(filled, lambda bins: _let(values, lambda own: _let(
+        _translated(F.lit(SLOTS), bins, F.lit("")), lambda empty: ask(bins, own, empty))))
 
 
 def fingerprint(text: Column) -> Column:
-    """The text's fingerprint, an array of 256 bytes; equal texts have equal ones.
+    """The text's fingerprint: 256 bytes as hexadecimal text. Equal texts have equal ones.
 
     Words are separated by ASCII white space and lower-cased. A null text counts
     as empty; empty texts are like each other and like nothing else.
     """
-    hashes = F.sort_array(_shingle_hashes(text))
-    minima = _let(hashes, lambda s: F.filter(s, lambda x, i: (i == 0) | (_bin(x) != _bin(F.get(s, i - 1)))))
-    low = lambda v: F.shiftright(F.shiftleft(v, 64 - BITS), 64 - BITS).cast("tinyint")
-    return F.transform(_let(minima, _densified), low)
-
-
-def packed(prints: Column) -> Column:
-    """A fingerprint as text, two hexadecimal digits for each bin."""
-    return F.lower(F.array_join(F.transform(prints, lambda v: F.substring(
-        F.hex(v.cast("int").bitwiseAND(F.lit(255)).bitwiseOR(F.lit(256))), 2, 2)), ""))
+    first_of_bin = lambda s: F.filter(s, lambda x, i: (i == 0) | (
+        F.shiftrightunsigned(x.bitwiseXOR(F.get(s, i - 1)), 64 - BITS) != 0))
+    minima = _let(F.sort_array(_shingle_hashes(text)), first_of_bin)
+    return F.lower(F.hex(F.encode(_let(minima, _densified), "ISO-8859-1")))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Estimated Jaccard similarity of two texts' shingles, from 0 to 1.
+    """Estimated Jaccard similarity of two texts' shingles from their fingerprints, from 0 to 1.
 
-    Unlike values agree in their low bits once in 256 times, which is taken off.
+    Unlike values agree once in 255 times, which is taken off.
     """
-    agree = F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda same: same)) / F.lit(float(BINS))
-    chance = 2.0 ** -BITS
+    values = lambda prints: F.split(F.decode(F.unhex(prints), "ISO-8859-1"), "")
+    agree = F.size(F.filter(F.zip_with(values(a), values(b), lambda x, y: x == y), lambda same: same)) / F.lit(float(BINS))
+    chance = 1 / VALUES
     return F.greatest(F.lit(0.0), (agree - chance) / (1 - chance))
