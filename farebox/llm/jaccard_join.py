@@ -31,8 +31,10 @@ GROUP_SIZE = 8
 FIRST_PIVOTS, PIVOT_GROWTH = 8, 8
 # Slots of the bit map that tells executors which documents to shingle again.
 SLOTS = 1 << 25
+# Bits of the sketch that is compared while groups meet.
+BRIEF_BITS = 256
 
-SIGNATURE = ("id bigint, n bigint, digest binary, group_key binary, prefix array<bigint>, sketch binary")
+SIGNATURE = "id bigint, n bigint, digest binary, group_key binary, prefix array<bigint>, sketch binary, brief array<bigint>"
 
 
 def _written(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
@@ -64,12 +66,11 @@ def frequent_shingles(texts: DataFrame, width: int) -> tuple[np.ndarray, np.ndar
     return tokens[order], counts["n"].to_numpy(np.int64)[order]
 
 
-def _parity_sketch(shingles: np.ndarray) -> bytes:
+def _parity_sketch(shingles: np.ndarray, bits: int) -> bytes:
     """One bit per slot: whether an odd number of shingles falls there.
 
     Two sketches never differ in more bits than their sets do in elements.
     """
-    bits = max(64, 1 << (len(shingles) - 1).bit_length())
     odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).tobytes()
 
@@ -91,7 +92,7 @@ def _signatures(texts: DataFrame, width: int, percent: int) -> DataFrame:
             for s in shingle_sets(batch.column("text"), width):
                 n = len(s)
                 if not n:
-                    rows.append((0, None, None, None, None))
+                    rows.append((0, None, None, None, None, None))
                     continue
                 length = n + (-percent * n // 100) + 1
                 weight = np.zeros(n, np.int64)
@@ -101,12 +102,13 @@ def _signatures(texts: DataFrame, width: int, percent: int) -> DataFrame:
                 prefix = np.sort(s[np.argsort(weight, kind="stable")[:length]])
                 rows.append((n, hashlib.blake2b(s.tobytes(), digest_size=16).digest(),
                              hashlib.blake2b(n.to_bytes(8, "little") + prefix.tobytes(), digest_size=16).digest(),
-                             prefix.view(np.int64), _parity_sketch(s)))
-            n, digest, key, prefix, sketch = zip(*rows) if rows else ((),) * 5
+                             prefix.view(np.int64), _parity_sketch(s, max(64, 1 << (n - 1).bit_length())),
+                             np.frombuffer(_parity_sketch(s, BRIEF_BITS), np.int64)))
+            n, digest, key, prefix, sketch, brief = zip(*rows) if rows else ((),) * 6
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(n, pa.int64()), pa.array(digest, pa.binary()), pa.array(key, pa.binary()),
-                 pa.array(prefix, pa.list_(pa.int64())), pa.array(sketch, pa.binary())],
-                ["id", "n", "digest", "group_key", "prefix", "sketch"])
+                 pa.array(prefix, pa.list_(pa.int64())), pa.array(sketch, pa.binary()), pa.array(brief, pa.list_(pa.int64()))],
+                ["id", "n", "digest", "group_key", "prefix", "sketch", "brief"])
 
     return texts.select("id", "text").mapInArrow(sign, SIGNATURE)
 
@@ -160,21 +162,25 @@ def similar_documents(spark: SparkSession, docs: DataFrame, work_dir: str, width
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     signed = _written(spark, _signatures(texts, width, percent), f"{work_dir}/signed")
     classes = _written(spark, signed.where("n > 0 and id is not null").groupBy("digest").agg(
-        F.min("id").alias("id"), *(F.first(c).alias(c) for c in ("n", "group_key", "prefix", "sketch"))),
+        F.min("id").alias("id"), *(F.first(c).alias(c) for c in ("n", "group_key", "prefix", "sketch", "brief"))),
         f"{work_dir}/classes")
 
     crowded = classes.groupBy("group_key").agg(F.count("*").alias("members")).where(f"members > {GROUP_SIZE}")
     block = F.pmod(F.xxhash64("digest"), F.coalesce(F.ceil(F.col("members") / GROUP_SIZE), F.lit(1)))
     groups = _written(spark, classes.join(crowded, "group_key", "left").groupBy("group_key", block.alias("block")).agg(
         F.min("id").alias("gid"), F.first("n").alias("n"), F.first("prefix").alias("prefix"),
-        F.collect_list(F.struct("id", "sketch")).alias("members")), f"{work_dir}/groups")
+        F.collect_list(F.struct("id", "sketch")).alias("members"),
+        F.when(F.count("*") == 1, F.first("brief")).alias("brief")), f"{work_dir}/groups")
     members = groups.select("gid", "n", F.explode("members").alias("m")).select("gid", "n", "m.id", "m.sketch")
 
     by_token = W.partitionBy("token").orderBy(F.xxhash64("gid"), "gid")
     postings = groups.select(F.explode("prefix").alias("token"), "gid", "n", (F.size("members") == 1).alias("single"))
     postings = _written(spark, postings.select(
         "*", F.row_number().over(by_token).alias("place"), F.lead("gid").over(by_token).alias("after"))
-        .where("place > 1 or after is not null").drop("after"), f"{work_dir}/postings")
+        .where("place > 1 or after is not null").drop("after").join(groups.select("gid", "brief").distinct(), "gid"),
+        f"{work_dir}/postings")
+    # Bits in which two groups of one member differ; unknown for larger groups.
+    unlike = " + ".join(f"bit_count(g_brief[{i}] ^ h_brief[{i}])" for i in range(BRIEF_BITS // 64))
 
     def may_link(n: int, m: int, sketch: bytes, other: bytes) -> bool:
         return _sketch_distance(sketch, other) * (100 + percent) <= (100 - percent) * (n + m)
@@ -200,11 +206,12 @@ def similar_documents(spark: SparkSession, docs: DataFrame, work_dir: str, width
             if open_postings.isEmpty():
                 break
         pivots = open_postings.where(f"place > {low} and place <= {high}").selectExpr(
-            "token", "gid g", "n g_n", "place g_place", "part g_part")
-        others = open_postings.selectExpr("token", "gid h", "n h_n", "place h_place", "part h_part")
+            "token", "gid g", "n g_n", "place g_place", "part g_part", "brief g_brief")
+        others = open_postings.selectExpr("token", "gid h", "n h_n", "place h_place", "part h_part", "brief h_brief")
         met = pivots.join(others, "token").where(
             f"h_place > g_place and 100 * least(g_n, h_n) >= {percent} * greatest(g_n, h_n) "
-            "and coalesce(g_part != h_part, true)").selectExpr("least(g, h) g", "greatest(g, h) h")
+            f"and coalesce(g_part != h_part, true) and coalesce(({unlike}) * {100 + percent} <= {100 - percent} * (g_n + h_n), true)"
+        ).selectExpr("least(g, h) g", "greatest(g, h) h")
         if parts is None:
             met = met.union(groups.where("size(members) > 1").select("gid", "gid"))
         expanded = (met.distinct()
