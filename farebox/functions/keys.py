@@ -2,8 +2,8 @@
 
 Both render every value as fixed text first, so the digest of a row is the
 same on every run and every engine that follows the same rendering:
-timestamps as microseconds since the epoch (UTC wall clock), doubles as
-decimals with six fraction digits, integers and text as they are.
+timestamps as microseconds since the epoch (UTC wall clock), everything else
+as Spark writes it, which keeps every digit of a double.
 """
 
 from __future__ import annotations
@@ -23,8 +23,6 @@ def as_text(col: Column | str, dtype: T.DataType | None = None) -> Column:
     c = F.col(col) if isinstance(col, str) else col
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
         return F.unix_micros(c.cast("timestamp")).cast("string")
-    if isinstance(dtype, (T.DoubleType, T.FloatType)):
-        return c.cast(T.DecimalType(38, 6)).cast("string")
     return c.cast("string")
 
 

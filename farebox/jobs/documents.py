@@ -36,11 +36,7 @@ def load_rides(spark: SparkSession, pages: DataFrame, root: str) -> str:
     """Append the rides of the pages taken to ``root/rides`` and record the load."""
     load_id = new_load_id()
     rides = docs.rides(pages, load_id)
-    # Stage once: the all-null test and the write then read the parsed rides.
-    staged, staged_path = writers.stage_copy(spark, rides, "rides-load")
-    rides = docs.drop_all_null(staged, keep=["_load_id", "_row_id"])
     record_loads(spark, root, load_id, {"rides": _write_counted(rides, f"{root}/rides", writers.append)})
-    writers.remove_own_folder(spark, staged_path.rsplit("/", 1)[0])
     return load_id
 
 
@@ -69,7 +65,11 @@ def _books_root(spark: SparkSession, tables_dir: str) -> str:
 
 
 def load_ride_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The rides table after one load of the ride feed."""
+    """The rides table after one load of the ride feed, without columns that no ride fills."""
+    return docs.drop_all_null(_loaded_rides(spark, tables_dir), keep=["_load_id", "_row_id"])
+
+
+def _loaded_rides(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare(spark)
     root = new_run_dir(spark, "ride_feed")
     load_rides(spark, read_table(spark, tables_dir, "ride_pages"), root)
@@ -78,7 +78,7 @@ def load_ride_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ride_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First and last pickup, credit-card share and total tips of the loaded rides."""
-    return docs.ride_summary(load_ride_pages(spark, tables_dir))
+    return docs.ride_summary(_loaded_rides(spark, tables_dir))
 
 
 def load_book_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

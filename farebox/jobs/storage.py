@@ -3,6 +3,8 @@ table loads and lookup seeds."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from farebox.schemas import flat_schema
 from farebox.session import new_run_dir, prepare, read_table, table_path
 from farebox.sources.files import external_location, load_seed, register_external
 
+LOG = logging.getLogger(__name__)
+
 RAW_TIME_COLUMNS = {
     "yellow_trips": ["tpep_pickup_datetime", "tpep_dropoff_datetime"],
     "green_trips": ["lpep_pickup_datetime", "lpep_dropoff_datetime"],
@@ -26,9 +30,14 @@ def _times_as_timestamps(df: DataFrame, table: str) -> DataFrame:
 
 def register_external_trips(spark: SparkSession, tables_dir: str,
                             name: str = "yellow_trips_external") -> DataFrame:
-    """Register the yellow files as a catalog table read in place; returns a full read."""
+    """Register the yellow files as a catalog table read in place; returns a full read.
+
+    Read it again through ``read_external``, which also finds files added since.
+    """
     prepare(spark)
-    folder, glob = external_location(table_path(tables_dir, "yellow_trips"))
+    folder, file_name = external_location(spark, table_path(tables_dir, "yellow_trips"))
+    # Beside a single file, later ones arrive under the same first name.
+    glob = file_name and file_name.replace(".parquet", "*.parquet")
     return _times_as_timestamps(register_external(spark, name, folder, glob), "yellow_trips")
 
 
@@ -80,12 +89,15 @@ def load_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = Non
 
 
 def ingest_green_to_table(spark: SparkSession, tables_dir: str, table: str = "green_taxi_trips") -> DataFrame:
-    """Load green trips into a table, replacing it, with times as timestamps."""
+    """Load green trips into a table, replacing its rows and logging their number, with times as timestamps.
+
+    The table keeps its column definitions, and its rows until the new ones are complete.
+    """
     prepare(spark)
     green = _times_as_timestamps(read_table(spark, tables_dir, "green_trips"), "green_trips")
     location = new_run_dir(spark, "ingest_green_to_table") + f"/{table}"
-    spark.sql(f"DROP TABLE IF EXISTS {table}")
-    load_table(spark, green, table, location, GREEN_TABLE_DDL)
+    rows = load_table(spark, green, table, location, GREEN_TABLE_DDL)
+    LOG.info("%s: %d rows loaded", table, rows)
     return spark.table(table)
 
 

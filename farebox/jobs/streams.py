@@ -28,7 +28,7 @@ TIPS_SCHEMA = flat_schema("window_start timestamp, total_tip_amount double")
 
 
 def _topic_source(spark: SparkSession, tables_dir: str):
-    folder, glob = external_location(table_path(tables_dir, "trip_messages"))
+    folder, glob = external_location(spark, table_path(tables_dir, "trip_messages"))
     return lambda: topic.read_topic(spark, folder, glob)
 
 

@@ -1 +1 @@
-"""Reusable DataFrame operators: conforming, joins, ranking, checks, writers."""
+"""Reusable DataFrame operators: conforming, ranking, checks, writers."""

@@ -54,7 +54,7 @@ def fit_line(df: DataFrame, x: Column | str, y: Column | str, group: list[str])
     """
     xc = F.col(x) if isinstance(x, str) else x
     yc = F.col(y) if isinstance(y, str) else y
-    slope = F.covar_pop(xc, yc) / F.var_pop(xc)
+    slope = F.try_divide(F.covar_pop(xc, yc), F.var_pop(xc))
     return (df.groupBy(*group).agg(
         F.count(F.lit(1)).alias("n"),
         (F.avg(yc) - slope * F.avg(xc)).alias("intercept"),

@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -86,9 +87,19 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
+# Folder value that holds the rows without a partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _in_partitions(partition_col: str, values: list) -> Column:
+    """Whether a row lies in one of the partitions; NULL is a partition like any other."""
+    inside = F.coalesce(F.col(partition_col).isin([v for v in values if v is not None]), F.lit(False))
+    return inside | F.col(partition_col).isNull() if None in values else inside
+
+
 def _partition_dir_value(value) -> str:
     if value is None:
-        return "__HIVE_DEFAULT_PARTITION__"
+        return NULL_PARTITION
     if isinstance(value, _dt.datetime):
         return value.strftime("%Y-%m-%d %H:%M:%S")
     return str(value)
@@ -121,7 +132,7 @@ def replace_partitions(spark: SparkSession, new_content: DataFrame, target: str,
     else:
         obs = Observation(f"{job}-{uuid.uuid4().hex[:8]}")
         source = by_partition(new_content, [partition_col]).observe(
-            obs, F.collect_set(F.col(partition_col).cast("string")).alias("parts"))
+            obs, F.collect_set(F.coalesce(F.col(partition_col).cast("string"), F.lit(NULL_PARTITION))).alias("parts"))
     source.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy(partition_col).parquet(target)
     if not reads_target:
@@ -161,7 +172,7 @@ def replace_interval(spark: SparkSession, batch: DataFrame, target: str, partiti
                            reads_target=False)
         return
     current = read_or_empty(spark, target, batch)
-    kept = current.filter(F.col(partition_col).isin(touched) & ~F.coalesce(in_window, F.lit(False)))
+    kept = current.filter(_in_partitions(partition_col, touched) & ~F.coalesce(in_window, F.lit(False)))
     replace_partitions(spark, kept.unionByName(batch), target, partition_col, touched,
                        "replace-interval")
 
@@ -170,15 +181,21 @@ def upsert(spark: SparkSession, batch: DataFrame, target: str, keys: list[str],
            partition_col: str) -> None:
     """Batch rows replace target rows with the same key; other rows stay.
 
-    The batch is materialised once (it is used three times: its partitions,
-    its keys and its rows), then only partitions holding a batch key are
-    rewritten.
+    NULL matches NULL, both in keys and as a partition. A key whose partition
+    changes leaves its old one. The batch is materialised once (it is used
+    three times: its partitions, its keys and its rows), then only partitions
+    holding a batch key are rewritten.
     """
     batch, batch_path = stage_copy(spark, batch, "upsert-batch")
     touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
     if touched:
-        current = read_or_empty(spark, target, batch).filter(F.col(partition_col).isin(touched))
-        kept = current.join(batch.select(*keys), keys, "left_anti")
+        current = read_or_empty(spark, target, batch)
+        new_keys = batch.select(*[F.col(k).alias(f"_new_{k}") for k in keys]).distinct()
+        same_key = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in keys])
+        if partition_col not in keys:
+            held = current.join(new_keys, same_key, "left_semi").select(partition_col).distinct()
+            touched = list({*touched, *(r[0] for r in held.collect())})
+        kept = current.filter(_in_partitions(partition_col, touched)).join(new_keys, same_key, "left_anti")
         replace_partitions(spark, kept.unionByName(batch), target, partition_col, touched, "upsert")
     remove_own_folder(spark, batch_path.rsplit("/", 1)[0])
 

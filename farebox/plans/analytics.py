@@ -16,7 +16,6 @@ from farebox.functions.codes import base_id, route_label
 from farebox.functions.measures import money_sum
 from farebox.functions.timefns import as_datetime, between_closed, duration, hour_bucket, in_window
 from farebox.operators.conform import union_common
-from farebox.operators.joins import maybe_broadcast
 from farebox.operators.ranking import top_k
 
 
@@ -41,8 +40,8 @@ def longest_distance_day(green: DataFrame, below: float = 100.0) -> DataFrame:
 
 
 def _zones(zones: DataFrame, prefix: str) -> DataFrame:
-    return maybe_broadcast(zones.select(F.col("LocationID").alias(f"{prefix}_id"),
-                                        F.col("Zone").alias(f"{prefix}_zone")))
+    return (zones.select(F.col("LocationID").alias(f"{prefix}_id"),
+                         F.col("Zone").alias(f"{prefix}_zone")))
 
 
 def top_pickup_zone_on_day(green: DataFrame, zones: DataFrame, day) -> DataFrame:
@@ -137,8 +136,8 @@ def _quality_counts(raw: DataFrame, service: str, pickup: str, dropoff: str,
     against the dimension on the grouped rows.
     """
     groups = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
-    known = maybe_broadcast(zone_ids.select(F.col("LocationID").alias("_zid"))
-                            .filter(~F.col("_zid").isin(264, 265)))
+    known = (zone_ids.select(F.col("LocationID").alias("_zid"))
+             .filter(~F.col("_zid").isin(264, 265)))
     flagged = (groups
                .join(known.withColumnRenamed("_zid", "_pu_ok"), F.col("PULocationID") == F.col("_pu_ok"), "left")
                .join(known.withColumnRenamed("_zid", "_do_ok"), F.col("DOLocationID") == F.col("_do_ok"), "left"))
@@ -202,8 +201,8 @@ def hourly_service_comparison(green_hourly: DataFrame, yellow_hourly: DataFrame,
     y = yellow_hourly.select("hour", "zone", F.col("amount").alias("yellow_amount"),
                              F.col("number_records").alias("yellow_number_records"))
     both = g.join(y, ["hour", "zone"], "full")
-    dim = maybe_broadcast(zones.select(F.col("LocationID").alias("zone"), "Borough",
-                                       F.col("Zone").alias("zone_name"), "service_zone"))
+    dim = (zones.select(F.col("LocationID").alias("zone"), "Borough",
+                        F.col("Zone").alias("zone_name"), "service_zone"))
     return (both.join(dim, "zone", "inner")
             .select("hour", F.col("zone").alias("zone_id"), "green_amount", "green_number_records",
                     "yellow_amount", "yellow_number_records", "Borough", "zone_name", "service_zone"))
@@ -231,8 +230,7 @@ def monthly_revenue_report(green: DataFrame, yellow: DataFrame) -> DataFrame:
     aggs = [money_sum(src).alias(dst) for src, dst in REPORT_SUMS]
     aggs += [
         F.avg(F.col("passenger_count").cast("double")).alias("avg_monthly_passenger_count"),
-        F.try_divide(F.sum(F.col("trip_distance").cast("decimal(18,6)")).cast("double"),
-                     F.count("trip_distance").cast("double")).alias("avg_monthly_trip_distance"),
+        F.avg("trip_distance").alias("avg_monthly_trip_distance"),
     ]
     return (trips.groupBy(F.col("PULocationID").alias("revenue_zone"),
                           F.date_trunc("month", F.col("pickup_datetime").cast("timestamp")).alias("revenue_month"),

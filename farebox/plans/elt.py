@@ -23,7 +23,6 @@ from farebox.functions.codes import period_file_name
 from farebox.functions.measures import money_mean_null_as_zero, money_sum
 from farebox.functions.timefns import as_datetime, in_window, month_starts, next_month
 from farebox.operators.conform import normalize_names, rename_aliases, union_evolving
-from farebox.operators.joins import maybe_broadcast
 from farebox.operators.ranking import first_per_key, first_per_key_combined
 
 # Normalised service-specific names mapped onto shared ones.
@@ -88,8 +87,8 @@ def stage_by_content(ingested: DataFrame, payments: DataFrame, start, end) -> Da
     """
     clipped = ingested.filter(in_window("pickup_datetime", start, end)).withColumn(
         "payment_type", F.col("payment_type").cast("bigint"))
-    labels = maybe_broadcast(payments.select(F.col("payment_type_id").cast("bigint").alias("_pid"),
-                                             "payment_type_name"))
+    labels = (payments.select(F.col("payment_type_id").cast("bigint").alias("_pid"),
+                              "payment_type_name"))
     labelled = clipped.join(labels, F.col("payment_type") == F.col("_pid"), "left").select(*STAGED_COLUMNS)
     # The label follows from the payment code, so rows equal on the order
     # columns are equal on every kept column and either may survive.
@@ -144,7 +143,7 @@ def stage_latest_by_id(ingested: DataFrame, payments: DataFrame) -> DataFrame:
     latest = first_per_key(ingested, ["trip_id"], [F.col("pickup_datetime").desc_nulls_last(),
                                                    F.col("dropoff_datetime").asc_nulls_last(),
                                                    F.col("taxi_type").asc_nulls_last()])
-    labels = maybe_broadcast(payments.select(F.col("payment_type_id").alias("_pid"), "payment_type_name"))
+    labels = payments.select(F.col("payment_type_id").alias("_pid"), "payment_type_name")
     return (latest.join(labels, F.col("payment_type_id") == F.col("_pid"), "left")
             .select("trip_id", "pickup_datetime", "dropoff_datetime", "passenger_count",
                     "trip_distance", "taxi_type", "payment_type_name"))
@@ -156,7 +155,7 @@ def daily_volume_report(staged: DataFrame, start, end) -> DataFrame:
             .groupBy(F.to_date("pickup_datetime").alias("report_date"), "taxi_type", "payment_type_name")
             .agg(F.count(F.lit(1)).alias("total_trips"),
                  F.sum("passenger_count").cast("bigint").alias("total_passengers"),
-                 money_sum("trip_distance").alias("total_distance")))
+                 F.sum("trip_distance").alias("total_distance")))
 
 
 def window_dates(start, end) -> list[_dt.date]:

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from farebox.session import fs_path
+
 
 def read_parquet(spark: SparkSession, paths: str | list[str], columns: list[str] | None = None) -> DataFrame:
     """Scan Parquet files, folders or globs; selecting ``columns`` prunes the read."""
@@ -48,11 +50,16 @@ def read_external(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
-def external_location(table_file: str) -> tuple[str, str]:
-    """Folder and file-name glob for a landed table file such as ``.../yellow_trips.parquet``."""
-    folder, file_name = os.path.split(table_file.rstrip("/"))
-    stem = file_name.rsplit(".", 1)[0]
-    return folder, f"{stem}*.parquet"
+def external_location(spark: SparkSession, table_path: str) -> tuple[str, str | None]:
+    """Folder to read for a landed table, and the name of its file there.
+
+    A table stored as a folder of files is read whole, without a file name.
+    """
+    table_path = table_path.rstrip("/")
+    fs, hpath = fs_path(spark, table_path)
+    if fs.getFileStatus(hpath).isDirectory():
+        return table_path, None
+    return os.path.split(table_path)
 
 
 def load_seed(spark: SparkSession, df: DataFrame, schema: T.StructType) -> DataFrame:

@@ -26,7 +26,7 @@ MESSAGE_FIELDS = [
     ("PULocationID", "int"), ("DOLocationID", "int"), ("passenger_count", "int"),
     ("trip_distance", "double"), ("tip_amount", "double"), ("total_amount", "double"),
 ]
-EVENT_PATTERN = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
+EVENT_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,9})?$"
 _CORRUPT = "_corrupt_message"
 _TEXT_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n, _ in MESSAGE_FIELDS]
                             + [T.StructField(_CORRUPT, T.StringType())])
@@ -63,7 +63,10 @@ def read_topic(spark: SparkSession, location: str, file_glob: str | None = None,
 
 def _typed(text: Column, kind: str) -> Column:
     if kind == "time":
-        return F.try_to_timestamp(text, F.lit(EVENT_PATTERN))
+        return F.when(text.rlike(EVENT_TIME), text.try_cast("timestamp"))
+    if kind == "int":  # senders also write whole numbers as 1.0
+        number = text.try_cast("double")
+        return F.coalesce(text.try_cast("int"), F.when(number == F.floor(number), number.try_cast("int")))
     return text.try_cast(kind)
 
 
