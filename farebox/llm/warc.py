@@ -17,6 +17,8 @@ from farebox.session import new_run_dir, read_table
 LEAST_SHARED_BYTES = 1000
 # Pages per archive file, which bounds what one reading task holds.
 FILE_PAGES = 5000
+# Bytes of records that a reading task hands on at once.
+BATCH_BYTES = 1 << 22
 END = "\r\n\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -102,17 +104,30 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [field.split()[0] for field in READ_BACK.split(", ")]
         types = [pa.int64(), pa.string(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.binary()]
+        rows: list[tuple] = []
+
+        def gathered() -> pa.RecordBatch:
+            batch = pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+            rows.clear()
+            return batch
+
         for batch in batches:
             for archive in batch.column(0):
+                held = 0
                 for headers, block in records_of(archive.as_py()):
                     http, _, payload = block.partition(b"\r\n\r\n")
                     digest = headers["WARC-Payload-Digest"].removeprefix("sha1:")
                     if headers["WARC-Type"] == "response" and hashlib.sha1(payload).hexdigest() != digest:
                         raise ValueError(f"payload of {headers.get('WARC-Record-ID')} doesn't match its digest")
-                    row = (page(headers.get("WARC-Record-ID")), headers.get("WARC-Target-URI"), headers["WARC-Type"],
-                           page(headers.get("WARC-Refers-To")), digest, int(re.search(rb"Content-Length: (\d+)", http)[1]),
-                           payload if headers["WARC-Type"] == "response" else None)
-                    yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types)], names)
+                    rows.append((page(headers.get("WARC-Record-ID")), headers.get("WARC-Target-URI"), headers["WARC-Type"],
+                                 page(headers.get("WARC-Refers-To")), digest, int(re.search(rb"Content-Length: (\d+)", http)[1]),
+                                 payload if headers["WARC-Type"] == "response" else None))
+                    held += len(block)
+                    if held > BATCH_BYTES:
+                        held = 0
+                        yield gathered()
+                if rows:
+                    yield gathered()
 
     return spark.read.format("binaryFile").load(path).select("content").mapInArrow(read, READ_BACK)
 
