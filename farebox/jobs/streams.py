@@ -33,12 +33,10 @@ def _topic_source(spark: SparkSession, tables_dir: str):
 
 
 def _run(spark: SparkSession, tables_dir: str, name: str, aggregate, keys, time_key,
-         drop_null_key=None) -> KeyedWindowStream:
+         drop_null_key=None, upsert=True) -> KeyedWindowStream:
     prepare(spark)
     stream = KeyedWindowStream(spark, _topic_source(spark, tables_dir), new_run_dir(spark, name), name,
-                               aggregate, keys, time_key, drop_null_key)
-    # The landed topic is complete: end of input is known before the run, so
-    # one run processes everything and flushes every window.
+                               aggregate, keys, time_key, drop_null_key, upsert=upsert)
     stream.finish()
     return stream
 
@@ -53,7 +51,7 @@ def five_minute_zone_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def zone_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Session windows per pickup zone (5-minute gap), upserted when closed."""
     s = _run(spark, tables_dir, "zone_sessions", session_count,
-             ["session_start", "PULocationID"], "session_start", drop_null_key="PULocationID")
+             ["session_start", "PULocationID"], "session_start", drop_null_key="PULocationID", upsert=False)
     return s.table(SESSIONS_SCHEMA)
 
 

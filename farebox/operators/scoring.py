@@ -1,6 +1,6 @@
 """Batch scoring with a Python model and least-squares fitting as Spark aggregates.
 
-Scoring runs the model on Arrow batches (``mapInPandas``): each task hands
+Scoring runs the model on Arrow batches: each task hands
 whole column vectors to the model instead of one row at a time. A model is a
 callable from a pandas DataFrame to a pandas Series, applied row-wise in
 effect, so the result never depends on how rows are split into batches.
@@ -8,13 +8,12 @@ effect, so the result never depends on how rows are split into batches.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 Model = Callable[[pd.DataFrame], pd.Series]
 
@@ -35,15 +34,16 @@ class LinearDurationModel:
         return self.intercept + self.slope * batch["trip_distance"]
 
 
-def score_batches(df: DataFrame, model: Model, output: str = "predicted_duration") -> DataFrame:
-    """Append ``output`` (double) computed by ``model`` on each Arrow batch."""
-    schema = T.StructType(df.schema.fields + [T.StructField(output, T.DoubleType())])
+def score_batches(df: DataFrame, model: Model, output: str = "predicted_duration",
+                  features: tuple[str, ...] = ("trip_distance",)) -> DataFrame:
+    """Append ``output`` (double) computed by ``model`` on Arrow batches of the ``features``.
 
-    def apply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch.assign(**{output: model(batch).astype("float64")})
+    The other columns stay in Spark and come back unchanged.
+    """
+    def apply(batch: pd.DataFrame) -> pd.Series:
+        return model(batch).astype("float64")
 
-    return df.mapInPandas(apply, schema)
+    return df.withColumn(output, F.pandas_udf(apply, "double")(F.struct(*features)))
 
 
 def fit_line(df: DataFrame, x: Column | str, y: Column | str, group: list[str]) -> DataFrame:

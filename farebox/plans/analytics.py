@@ -128,37 +128,30 @@ def base_id_tags(hv: DataFrame) -> DataFrame:
 
 def _quality_counts(raw: DataFrame, service: str, pickup: str, dropoff: str,
                     zone_ids: DataFrame) -> DataFrame:
-    """Rule counts of one service in one pass.
-
-    Rows are first grouped by every column (the shuffle that counting exact
-    repeats needs anyway, with map-side partial counts); each rule is then
-    summed over the groups weighted by their size, and zone ids are checked
-    against the dimension on the grouped rows.
-    """
-    groups = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
+    """Rule counts of one service: one plain aggregate, and one of row digests for the repeats."""
+    # 128 bits of each row are enough to tell repeats, and all that is shuffled.
+    digests = raw.select(F.md5(F.to_json(F.struct(*raw.columns), {"ignoreNullFields": "false"})).alias("digest"))
+    repeats = digests.groupBy("digest").agg((F.count(F.lit(1)) - 1).alias("n")).agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("repeated_rows"))
     known = (zone_ids.select(F.col("LocationID").alias("_zid"))
              .filter(~F.col("_zid").isin(264, 265)))
-    flagged = (groups
+    flagged = (raw
                .join(known.withColumnRenamed("_zid", "_pu_ok"), F.col("PULocationID") == F.col("_pu_ok"), "left")
                .join(known.withColumnRenamed("_zid", "_do_ok"), F.col("DOLocationID") == F.col("_do_ok"), "left"))
-    pu, do, n = F.col(pickup), F.col(dropoff), F.col("_n")
-
-    def weighted(cond):
-        return F.coalesce(F.sum(F.when(cond, n)), F.lit(0)).cast("bigint")
+    pu, do = F.col(pickup), F.col(dropoff)
 
     return flagged.agg(
         F.lit(service).alias("service_type"),
-        F.sum(n).cast("bigint").alias("row_count"),
-        weighted(pu.isNull() | do.isNull()).alias("null_times"),
-        weighted(do <= pu).alias("non_positive_duration"),
-        weighted(F.col("fare_amount") <= 0).alias("non_positive_fare"),
-        weighted(F.col("fare_amount").isNull()).alias("null_fare"),
-        weighted(F.col("trip_distance") == 0).alias("zero_distance"),
-        weighted(F.col("_pu_ok").isNull() | F.col("_do_ok").isNull()).alias("unknown_zone"),
-        weighted(F.col("payment_type").isNotNull()
+        F.count(F.lit(1)).alias("row_count"),
+        F.count_if(pu.isNull() | do.isNull()).alias("null_times"),
+        F.count_if(do <= pu).alias("non_positive_duration"),
+        F.count_if(F.col("fare_amount") <= 0).alias("non_positive_fare"),
+        F.count_if(F.col("fare_amount").isNull()).alias("null_fare"),
+        F.count_if(F.col("trip_distance") == 0).alias("zero_distance"),
+        F.count_if(F.col("_pu_ok").isNull() | F.col("_do_ok").isNull()).alias("unknown_zone"),
+        F.count_if(F.col("payment_type").isNotNull()
                  & ~F.col("payment_type").cast("double").isin(1.0, 2.0, 3.0, 4.0, 5.0)).alias("bad_payment"),
-        (F.sum(n) - F.count(F.lit(1))).cast("bigint").alias("repeated_rows"),
-    )
+    ).join(repeats)
 
 
 def trip_quality_profile(yellow: DataFrame, green: DataFrame, zones: DataFrame) -> DataFrame:

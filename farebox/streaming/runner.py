@@ -1,18 +1,16 @@
 """Run a windowed aggregate over the topic into a keyed table, restartably.
 
-The query reads the topic plus a control folder, declares the event time
-and watermark, aggregates in append mode and upserts each micro-batch's
-closed windows into a Parquet table keyed by the window and zone through
-``foreachBatch``. In append mode a window is emitted once, when the
-watermark passes its end, so its key is final: each micro-batch is written
-into its own batch partition (a replayed batch replaces it) and no read of
-the table is needed. ``upsert=True`` merges by key instead, for aggregates
-whose rows may change. Progress lives in the checkpoint: a restarted query
-resumes after the last committed batch.
-
-A finite replay ends with :func:`finish`: it drops one end-of-input marker
-into the control folder, whose far-future event time moves the watermark
-past every open window, and runs the query once more so Spark emits them.
+With ``upsert`` the query runs in update mode: each micro-batch merges the windows
+that it changed into a Parquet table by key, so open windows are stored as they
+stand and a late batch only adds to them. Session windows can't be updated in
+place; they run in append mode, where a session is emitted once, when the
+watermark passes its end, and each micro-batch writes its own partition (a
+replayed batch replaces it). Progress lives in the checkpoint: a restarted
+query resumes after the last committed batch.
+
+``finish`` closes the last sessions once all input is read: it drops an
+end-of-input marker into a control folder, whose far-future event time moves the
+watermark past every open window. The stream takes no input after that.
 """
 
 from __future__ import annotations
@@ -75,12 +73,17 @@ class KeyedWindowStream:
     def run_available(self) -> None:
         """Process everything available now, then stop (resumes from the checkpoint)."""
         self._ensure_control()
+        if not self.spark.read.schema(topic.TOPIC_SCHEMA).parquet(self.control).isEmpty():
+            raise RuntimeError(f"{self.name} has ended: its watermark is past all windows, so new messages would be lost")
+        self._run()
+
+    def _run(self) -> None:
         stream = self.source().unionByName(
             topic.read_topic(self.spark, self.control))
         decoded = topic.decode(stream).filter("readable")
         agg = self.aggregate(with_event_time(decoded, "event_time", self.delay))
         with state_partitions(self.spark):
-            query = (agg.writeStream.outputMode("append").foreachBatch(self._sink)
+            query = (agg.writeStream.outputMode("update" if self.upsert else "append").foreachBatch(self._sink)
                      .option("checkpointLocation", self.checkpoint)
                      .trigger(availableNow=True).queryName(f"{self.name}_{abs(hash(self.root)) % 10**6}")
                      .start())
@@ -90,10 +93,11 @@ class KeyedWindowStream:
             raise RuntimeError(str(exc))
 
     def finish(self) -> None:
-        """Signal end of input and flush every open window into the table."""
-        self._ensure_control()
-        writers.append(topic.end_marker(self.spark), self.control)
+        """Read all input, then close every window that is still open."""
         self.run_available()
+        if not self.upsert:
+            writers.append(topic.end_marker(self.spark), self.control)
+            self._run()
 
     def table(self, schema) -> DataFrame:
         """The keyed result table (empty with ``schema`` when nothing was emitted)."""

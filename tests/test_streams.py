@@ -39,7 +39,7 @@ def test_restart_in_chunks_keeps_keys_unique(spark, sf_small):
     landing = f"{root}/landing"
     bounds = [0, 500, 1000, 1500, 10**9]
     stream = KeyedWindowStream(spark, lambda: topic.read_topic(spark, landing, max_files_per_trigger=1),
-                               root, "counts", tumbling_count, ["window_start", "PULocationID"], "window_start")
+                               root, "counts", tumbling_count, ["window_start", "PULocationID"], "window_start", upsert=True)
     for lo, hi in zip(bounds, bounds[1:]):
         msgs.filter((F.col("topic_offset") >= lo) & (F.col("topic_offset") < hi)).coalesce(1) \
             .write.mode("append").parquet(landing)
