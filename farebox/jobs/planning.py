@@ -146,20 +146,20 @@ FROM t GROUP BY ALL
 TRIPS_IN_PROGRESS_SQL = f"""
 WITH t AS (SELECT * FROM ({_ALL_TRIPS}) WHERE dropoff > pickup AND pickup >= '2019-01-01' AND pickup < '2021-01-01'),
 c AS (
-  SELECT service_type, pickup AS at, 1 AS n FROM t UNION ALL SELECT service_type, dropoff, -1 FROM t
+  SELECT service_type, pickup AS instant, 1 AS n FROM t UNION ALL SELECT service_type, dropoff, -1 FROM t
   UNION ALL SELECT s, day, 0 FROM generate_series(TIMESTAMP '2019-01-01', TIMESTAMP '2020-12-31', INTERVAL 1 DAY) g(day),
             (VALUES ('yellow'), ('green'), ('hvfhv')) v(s)),
-r AS (SELECT service_type, at, sum(sum(n)) OVER (PARTITION BY service_type ORDER BY at) AS running FROM c GROUP BY ALL),
-k AS (SELECT *, row_number() OVER (PARTITION BY service_type, at::DATE ORDER BY running DESC, at) AS place FROM r)
-SELECT service_type, at::DATE AS trip_day, running::BIGINT AS peak_trips, at AS peak_time
-FROM k WHERE place = 1 AND running > 0 AND at < '2021-01-01'
+r AS (SELECT service_type, instant, sum(sum(n)) OVER (PARTITION BY service_type ORDER BY instant) AS running FROM c GROUP BY service_type, instant),
+k AS (SELECT *, row_number() OVER (PARTITION BY service_type, instant::DATE ORDER BY running DESC, instant) AS place FROM r)
+SELECT service_type, instant::DATE AS trip_day, running::BIGINT AS peak_trips, instant AS peak_time
+FROM k WHERE place = 1 AND running > 0 AND instant < '2021-01-01'
 """
 
 REPUBLISHED_FILE_CHANGES_SQL = """
 WITH v AS (SELECT file_name, published_at, lag(published_at) OVER (PARTITION BY file_name ORDER BY published_at) AS previous_published_at
            FROM (SELECT DISTINCT file_name, published_at FROM month_file_lines)),
 n AS (SELECT file_name, published_at, line, row_number() OVER (PARTITION BY file_name, published_at, line) AS copy
-      FROM month_file_lines WHERE line_no > 1)
+      FROM month_file_lines WHERE line_no > 1),
 w AS (
   SELECT v.*, (SELECT count(*) FROM n a JOIN n b USING (file_name, line, copy)
                WHERE a.file_name = v.file_name AND a.published_at = v.previous_published_at AND b.published_at = v.published_at) AS kept_lines,

@@ -50,6 +50,11 @@ def _norm(v):
     return v
 
 
+def _equal(a, b) -> bool:
+    """Sums of doubles depend on their order in the last digits, which can tip a rounded value."""
+    return a == b or isinstance(a, float) and isinstance(b, float) and math.isclose(a, b, rel_tol=1e-9, abs_tol=2e-6)
+
+
 def rows_of(pdf: pd.DataFrame) -> list[tuple]:
     out = []
     for rec in pdf.itertuples(index=False, name=None):
@@ -64,4 +69,4 @@ def assert_same(spark_df, tables_dir: str, sql: str) -> None:
     g, w = rows_of(got), rows_of(want)
     assert len(g) == len(w), (len(g), len(w))
     for a, b in zip(g, w):
-        assert a == b, (a, b)
+        assert all(map(_equal, a, b)), (a, b)
