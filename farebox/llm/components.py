@@ -15,7 +15,13 @@ def _large_star(links: DataFrame) -> DataFrame:
     """Tie every larger neighbour of a node to the node's smallest neighbour."""
     both = links.select("u", "v").union(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
     least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+    return both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+
+
+def _all_stars(links: DataFrame) -> bool:
+    """Whether every node hangs on one node that hangs on none."""
+    tops = links.select(F.col("v").alias("u"))
+    return links.join(tops, "u", "left_semi").isEmpty() and links.groupBy("u").count().where("count > 1").isEmpty()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
@@ -37,12 +43,10 @@ def connected_components(spark: SparkSession, links: DataFrame, work_dir: str) -
     a, b = (F.col(c) for c in links.columns[:2])
     links = links.where(a != b).select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).distinct()
     links = _written(spark, links, f"{work_dir}/links")
-    seen, k = None, 0
-    while True:
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if state == seen or not state[0]:
-            return links.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
-                links.select(F.col("v"), F.col("v")).distinct())
-        seen, k = state, k + 1
+    k = 0
+    while not _all_stars(links):
+        k += 1
         links = _written(spark, _large_star(links), f"{work_dir}/large-{k}")
         links = _written(spark, _small_star(links), f"{work_dir}/small-{k}")
+    return links.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
+        links.select(F.col("v"), F.col("v")).distinct())

@@ -28,7 +28,7 @@ from farebox.session import new_run_dir, read_table
 GROUP_SIZE = 8
 # In the first round each shingle's first groups meet all its others; later
 # rounds take this many times more, but only where components still differ.
-FIRST_PIVOTS, PIVOT_GROWTH = 8, 8
+FIRST_PIVOTS, PIVOT_GROWTH = 16, 128
 # Slots of the bit map that tells executors which documents to shingle again.
 SLOTS = 1 << 25
 # Bits of the sketch that is compared while groups meet.
@@ -191,8 +191,9 @@ def similar_documents(spark: SparkSession, docs: DataFrame, work_dir: str, width
         return 100 * both >= percent * (len(s) + len(o) - both)
 
     links, parts = [], None
+    longest = postings.agg(F.max("place")).first()[0] or 0
     low, high = 0, FIRST_PIVOTS
-    while True:
+    while parts is None or low + 1 < longest:
         step = f"{work_dir}/pivots-{high}"
         if parts is None:
             open_postings = postings.withColumn("part", F.when(F.col("single"), F.col("gid")))
