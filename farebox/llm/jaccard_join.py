@@ -28,9 +28,12 @@ from farebox.session import new_run_dir, read_table
 GROUP_SIZE = 8
 # In the first round each shingle's first groups meet all its others; later
 # rounds take this many times more, but only where components still differ.
-FIRST_PIVOTS, PIVOT_GROWTH = 16, 128
+FIRST_PIVOTS, PIVOT_GROWTH = 16, 16
 # Slots of the bit map that tells executors which documents to shingle again.
 SLOTS = 1 << 25
+# Bits for each shingle in the sketch that rules out pairs before their texts are read
+# again; more keep fewer pairs just below the limit.
+SKETCH_SLOTS = 4
 # Bits of the sketch that is compared while groups meet.
 BRIEF_BITS = 256
 
@@ -102,7 +105,7 @@ def _signatures(texts: DataFrame, width: int, percent: int) -> DataFrame:
                 prefix = np.sort(s[np.argsort(weight, kind="stable")[:length]])
                 rows.append((n, hashlib.blake2b(s.tobytes(), digest_size=16).digest(),
                              hashlib.blake2b(n.to_bytes(8, "little") + prefix.tobytes(), digest_size=16).digest(),
-                             prefix.view(np.int64), _parity_sketch(s, max(64, 1 << (n - 1).bit_length())),
+                             prefix.view(np.int64), _parity_sketch(s, max(64, SKETCH_SLOTS << (n - 1).bit_length())),
                              np.frombuffer(_parity_sketch(s, BRIEF_BITS), np.int64)))
             n, digest, key, prefix, sketch, brief = zip(*rows) if rows else ((),) * 6
             yield pa.RecordBatch.from_arrays(
@@ -220,7 +223,7 @@ def similar_documents(spark: SparkSession, docs: DataFrame, work_dir: str, width
                     .join(members.selectExpr("gid h", "id b", "n b_n", "sketch b_sketch"), "h")
                     .where("a != b and (g != h or a < b)"))
         likely = _written(spark, _pairs_kept(expanded, may_link, ["a_n", "b_n", "a_sketch", "b_sketch"]), f"{step}/likely")
-        ids = likely.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        ids = _written(spark, likely.select(F.explode(F.array("a", "b")).alias("id")).distinct(), f"{step}/ids")
         sets = _written(spark, _sets_of(texts, ids, width), f"{step}/sets")
         compared = (likely.join(sets.selectExpr("id a", "shingles a_set"), "a")
                     .join(sets.selectExpr("id b", "shingles b_set"), "b"))
