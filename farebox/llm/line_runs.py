@@ -11,11 +11,11 @@ common prefix is long enough to delete. All copies but the first go.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,7 +63,7 @@ def repeated_runs(texts: DataFrame, min_words: int) -> DataFrame:
             found: list[tuple] = []
             for row, text in enumerate(batch.column("text").to_pylist()):
                 lines = (text or "").split("\n")
-                ids = np.array([int.from_bytes(blake2b(line.strip().encode(), digest_size=8).digest(), "little") for line in lines], np.uint64)
+                ids = np.array([xxhash.xxh3_64_intdigest(line.strip()) for line in lines], np.uint64)
                 starts, stops = shortest_runs(np.array([len(line.split()) for line in lines]), min_words)
                 names = run_names(ids, starts, stops)
                 _, first, place = np.unique(names, return_index=True, return_inverse=True)
