@@ -13,6 +13,7 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from farebox.session import read_table
 
@@ -36,6 +37,14 @@ def load_encoding(folder: str) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
 
 
+def token_ids(encoding: tiktoken.Encoding, folder: str, text: str) -> list[int]:
+    """Ids of ``text``; about a million white space characters in a row need the slower tokenizer."""
+    try:
+        return encoding.encode(text, allowed_special="all")
+    except ValueError:  # the pattern ran out of stack
+        return Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json")).encode(text, add_special_tokens=False).ids
+
+
 def closest_fill(counts: dict[int, int], room: int) -> dict[int, int]:
     """How many pieces of each length fill ``room`` best.
 
@@ -132,7 +141,7 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None, window: in
 
         for batch in batches:
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.array(encoding.encode(text.as_py() or "", allowed_special="all") + [END_ID], "<u4")
+                ids = np.array(token_ids(encoding, folder, text.as_py() or "") + [END_ID], "<u4")
                 whole = len(ids) - len(ids) % window
                 lay([(doc, at, ids[at:at + window], len(ids))] for at in range(0, whole, window))
                 if whole < len(ids):

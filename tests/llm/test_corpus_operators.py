@@ -117,7 +117,7 @@ def test_runs_repeated_inside_a_text(spark, tmp_path):
 
 
 def test_packing_keeps_every_id_once(spark, texts):
-    texts = texts + ["<|endoftext|> and " + texts[2], texts[5] * 40]
+    texts = texts + ["<|endoftext|> and " + texts[2], texts[5] * 40, " " * 1_000_000 + "\n\nx"]
     rows = packing.pack_documents(_docs(spark, texts), window=256).collect()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     pieces, sequences = defaultdict(list), defaultdict(list)
