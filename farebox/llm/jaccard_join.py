@@ -32,8 +32,10 @@ FIRST_PIVOTS, PIVOT_GROWTH = 16, 16
 # Slots of the bit map that tells executors which documents to shingle again.
 SLOTS = 1 << 25
 # Bits for each shingle in the sketch that rules out pairs before their texts are read
-# again; more keep fewer pairs just below the limit.
+# again; more keep fewer pairs just below the limit. Chance matters less in large sets,
+# so from LARGE_SET shingles on one is enough.
 SKETCH_SLOTS = 4
+LARGE_SET = 1024
 # Bits of the sketch that is compared while groups meet.
 BRIEF_BITS = 256
 
@@ -78,6 +80,10 @@ def _parity_sketch(shingles: np.ndarray, bits: int) -> bytes:
     return np.packbits(odd.astype(np.uint8)).tobytes()
 
 
+def _sketch_bits(n: int) -> int:
+    return max(64, (SKETCH_SLOTS if n < LARGE_SET else 1) << (n - 1).bit_length())
+
+
 def _sketch_distance(a: bytes, b: bytes) -> int:
     x, y = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len)
     bits_x, bits_y = np.unpackbits(x), np.unpackbits(y)
@@ -105,7 +111,7 @@ def _signatures(texts: DataFrame, width: int, percent: int) -> DataFrame:
                 prefix = np.sort(s[np.argsort(weight, kind="stable")[:length]])
                 rows.append((n, hashlib.blake2b(s.tobytes(), digest_size=16).digest(),
                              hashlib.blake2b(n.to_bytes(8, "little") + prefix.tobytes(), digest_size=16).digest(),
-                             prefix.view(np.int64), _parity_sketch(s, max(64, SKETCH_SLOTS << (n - 1).bit_length())),
+                             prefix.view(np.int64), _parity_sketch(s, _sketch_bits(n)),
                              np.frombuffer(_parity_sketch(s, BRIEF_BITS), np.int64)))
             n, digest, key, prefix, sketch, brief = zip(*rows) if rows else ((),) * 6
             yield pa.RecordBatch.from_arrays(
@@ -178,9 +184,10 @@ def similar_documents(spark: SparkSession, docs: DataFrame, work_dir: str, width
 
     by_token = W.partitionBy("token").orderBy(F.xxhash64("gid"), "gid")
     postings = groups.select(F.explode("prefix").alias("token"), "gid", "n", (F.size("members") == 1).alias("single"))
+    whole = by_token.rowsBetween(W.unboundedPreceding, W.unboundedFollowing)
     postings = _written(spark, postings.select(
-        "*", F.row_number().over(by_token).alias("place"), F.lead("gid").over(by_token).alias("after"))
-        .where("place > 1 or after is not null").drop("after").join(groups.select("gid", "brief").distinct(), "gid"),
+        "*", F.row_number().over(by_token).alias("place"), F.count("*").over(whole).alias("last"))
+        .where("last > 1").join(groups.select("gid", "brief").distinct(), "gid"),
         f"{work_dir}/postings")
     # Bits in which two groups of one member differ; unknown for larger groups.
     unlike = " + ".join(f"bit_count(g_brief[{i}] ^ h_brief[{i}])" for i in range(BRIEF_BITS // 64))
@@ -202,10 +209,9 @@ def similar_documents(spark: SparkSession, docs: DataFrame, work_dir: str, width
             open_postings = postings.withColumn("part", F.when(F.col("single"), F.col("gid")))
         else:
             part = F.when(F.col("single"), F.coalesce("component", "gid"))
-            known = postings.join(parts.withColumnRenamed("node", "gid"), "gid", "left").withColumn("part", part)
+            known = postings.where(f"last > {low + 1}").join(parts.withColumnRenamed("node", "gid"), "gid", "left").withColumn("part", part)
             differ = (F.min("part") != F.max("part")) | (F.count("part") < F.count("*"))
-            undecided = known.groupBy("token").agg(F.max("place").alias("last"), differ.alias("differ")).where(
-                f"differ and last > {low + 1}").select("token")
+            undecided = known.groupBy("token").agg(differ.alias("differ")).where("differ").select("token")
             open_postings = _written(spark, known.join(undecided, "token", "left_semi"), f"{step}/postings")
             if open_postings.isEmpty():
                 break
