@@ -60,13 +60,14 @@ def _not_empty_sql(spark: SparkSession, table: DataFrame, root: str) -> str:
     return f"SELECT COUNT(*) FROM (SELECT 1 FROM {view} LIMIT 1)"
 
 
-def run_stage(spark: SparkSession, payments: DataFrame, ingested: DataFrame, root: str, start, end) -> None:
-    """Replace the window in ``root/staged_trips`` with the deduplicated window rows.
+def run_stage(spark: SparkSession, payments: DataFrame, ingested: DataFrame, root: str, start, end,
+              enforce: bool = True) -> DataFrame:
+    """Replace the window in ``root/staged_trips`` with the deduplicated window rows; returns the table.
 
     The not-null rule is measured on the rows written (rows outside the
     window were checked when they were written), as an observation of the
     write itself; the table-not-empty rule is a row count the Parquet footers
-    answer.
+    answer. Without ``enforce``, both are left to the caller.
     """
     target = f"{root}/staged_trips"
     staged = elt.stage_by_content(ingested, payments, start, end).withColumn(
@@ -75,30 +76,38 @@ def run_stage(spark: SparkSession, payments: DataFrame, ingested: DataFrame, roo
     writers.replace_interval(spark, staged, target, "pickup_date",
                              in_window("pickup_datetime", start, end), elt.window_dates(start, end),
                              covers_partitions=elt.day_aligned(start, end))
-    non_empty = spark.sql(_not_empty_sql(spark, spark.read.parquet(target), root)).first()[0]
-    _fail_if({"staging.pickup_datetime.not_null": obs.get.get("null_pickups", 0),
-              "staging.row_count_positive": int(non_empty != 1)})
+    stored = writers.read_or_empty(spark, target, staged)
+    if enforce:
+        non_empty = spark.sql(_not_empty_sql(spark, stored, root)).first()[0]
+        _fail_if({"staging.pickup_datetime.not_null": obs.get.get("null_pickups", 0),
+                  "staging.row_count_positive": int(non_empty != 1)})
+    return stored
 
 
-def run_report(spark: SparkSession, root: str, start, end) -> None:
-    """Replace the window's dates in ``root/trips_report``; negative counts fail the run."""
+def run_report(spark: SparkSession, staged: DataFrame, root: str, start, end, enforce: bool = True) -> DataFrame:
+    """Replace the window's dates in ``root/trips_report``; returns the table.
+
+    Negative counts fail the run, unless ``enforce`` leaves them to the caller.
+    """
     target = f"{root}/trips_report"
     dates = elt.window_dates(start, end)
     # The date partition predicate prunes the scan to the window's partitions.
-    staged = spark.read.parquet(f"{root}/staged_trips").filter(F.col("pickup_date").isin(dates))
+    staged = staged.filter(F.col("pickup_date").isin(dates))
     report, obs = _observed(elt.daily_fare_report(staged, start, end), "report_window",
                             negative_counts=F.count_if(F.col("trip_count") < 0))
     writers.replace_interval(spark, report, target, "trip_date", F.col("trip_date").isin(dates), dates,
                              covers_partitions=True)
-    _fail_if({"report.trip_count.non_negative": obs.get.get("negative_counts", 0)})
+    if enforce:
+        _fail_if({"report.trip_count.non_negative": obs.get.get("negative_counts", 0)})
+    return writers.read_or_empty(spark, target, report)
 
 
 def run_window(spark: SparkSession, tables_dir: str, root: str, start, end, services=SERVICES) -> None:
     """One full run: ingest, stage and report the window ``[start, end)``."""
     payments = read_table(spark, tables_dir, "payment_types")
     ingested = run_ingest(spark, tables_dir, root, start, end, services)
-    run_stage(spark, payments, ingested, root, start, end)
-    run_report(spark, root, start, end)
+    staged = run_stage(spark, payments, ingested, root, start, end)
+    run_report(spark, staged, root, start, end)
 
 
 def _staged_table(spark: SparkSession, root: str) -> DataFrame:
@@ -173,19 +182,21 @@ def consecutive_window_runs(spark: SparkSession, tables_dir: str, month: str = "
     return _report_table(spark, root)
 
 
-def trip_asset_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The six declared checks of one default windowed run, reported per check."""
-    root = new_run_dir(spark, "trip_asset_checks")
+def trip_asset_checks(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The six declared checks of one default windowed run, reported per check.
+
+    The report is stored in ``root/asset_checks`` first; then a failed check fails the run.
+    """
+    root = root or new_run_dir(spark, "trip_asset_checks")
     payments = read_table(spark, tables_dir, "payment_types")
     ingested = run_ingest(spark, tables_dir, root, DEFAULT_START, DEFAULT_END)
-    run_stage(spark, payments, ingested, root, DEFAULT_START, DEFAULT_END)
-    run_report(spark, root, DEFAULT_START, DEFAULT_END)
-    staged = spark.read.parquet(f"{root}/staged_trips")
+    staged = run_stage(spark, payments, ingested, root, DEFAULT_START, DEFAULT_END, enforce=False)
+    fares = run_report(spark, staged, root, DEFAULT_START, DEFAULT_END, enforce=False)
     not_empty = _not_empty_sql(spark, staged, root)
     report = evaluate(spark, {
         "payment_lookup": payments,
         "staging": staged,
-        "report": spark.read.parquet(f"{root}/trips_report"),
+        "report": fares,
     }, [
         Check("payment_lookup", "payment_type_id", "not_null"),
         Check("payment_lookup", "payment_type_id", "unique"),
@@ -194,6 +205,8 @@ def trip_asset_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
         Check("staging", None, "custom", query=not_empty, expected=1),
         Check("report", "trip_count", "non_negative"),
     ])
+    writers.replace_table(report, f"{root}/asset_checks")
+    report = raise_on_failure(spark.read.parquet(f"{root}/asset_checks"))
     return report.select(F.col("model").alias("asset"), F.when(F.col("test_name") == "custom",
                                                               "row_count_positive")
                          .otherwise(F.col("test_name")).alias("check_name"),

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from farebox.jobs import elt as jobs
-from farebox.session import new_run_dir
+from farebox.operators.quality import ChecksFailed
+from farebox.session import new_run_dir, read_table
 from tests.oracle import assert_same, rows_of
 
 CASES = [
@@ -87,3 +88,14 @@ def test_partial_day_window_keeps_rest_of_day(spark, sf_small):
     after = jobs._staged_table(spark, root)
     assert after.filter("pickup_datetime < TIMESTAMP '2019-03-10 12:00:00'").count() == outside
     assert rows_of(after.toPandas()) == before_rows
+
+
+def test_checks_are_reported_before_they_fail_a_run_without_trips(spark, sf_tiny, tmp_path):
+    for name in ("yellow_trips", "green_trips", "payment_types"):
+        table = read_table(spark, sf_tiny, name)
+        (table if name == "payment_types" else table.limit(0)).write.parquet(f"{tmp_path}/{name}.parquet")
+    with pytest.raises(ChecksFailed):
+        jobs.trip_asset_checks(spark, str(tmp_path), f"{tmp_path}/run")
+    report = spark.read.parquet(f"{tmp_path}/run/asset_checks").collect()
+    assert len(report) == 6
+    assert [(r["model"], r["test_name"], r["failures"]) for r in report if not r["passed"]] == [("staging", "custom", 1)]
