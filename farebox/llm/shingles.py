@@ -39,8 +39,8 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         row = end
 
 
-def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of a slice with A-Z lower-cased, and each row's first word.
+def word_hashes(data: np.ndarray, bounds: np.ndarray, fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of a slice, with A-Z lower-cased unless told otherwise, and each row's first word.
 
     A word's hash is a polynomial in its bytes modulo 2**64, taken from running
     sums, so the cost does not depend on the number of words.
@@ -48,7 +48,8 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     space = np.zeros(256, bool)
     space[list(SPACES)] = True
     lower = np.arange(256, dtype=np.uint64)
-    lower[65:91] += np.uint64(32)
+    if fold_case:
+        lower[65:91] += np.uint64(32)
     n = len(data)
     inside = np.zeros(n + 2, bool)
     inside[1:-1] = ~space[data]
