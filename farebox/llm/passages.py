@@ -96,7 +96,7 @@ def _windows_of(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _settled(rows: pa.Table, at: np.ndarray, start: np.ndarray, stop: np.ndarray, window: np.ndarray | None = None) -> pa.RecordBatch:
-    took, none = rows.take(pa.array(at)).combine_chunks(), pa.nulls(len(at), pa.int64())
+    took, none = rows.drop_columns("windows").take(pa.array(at)), pa.nulls(len(at), pa.int64())
     return pa.RecordBatch.from_arrays([
         *(took[c].combine_chunks() for c in ("id", "version")), pa.array(start.astype(np.int32)), pa.array(stop.astype(np.int32)),
         none if window is None else took["anchor"].combine_chunks(), none if window is None else pa.array(window.view(np.int64))],
