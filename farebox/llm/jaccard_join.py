@@ -29,6 +29,8 @@ GROUP_SIZE = 8
 # In the first round each shingle's first groups meet all its others; later
 # rounds take this many times more, but only where components still differ.
 FIRST_PIVOTS, PIVOT_GROWTH = 16, 16
+# Slots of the sketch that orders shingles by frequency.
+FREQUENCY_SLOTS = 1 << 22
 # Slots of the bit map that tells executors which documents to shingle again.
 SLOTS = 1 << 25
 # Bits for each shingle in the sketch that rules out pairs before their texts are read
@@ -47,12 +49,11 @@ def _written(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def frequent_shingles(texts: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles in over a thousandth of the texts, with counts, sorted by shingle.
+def repeat_sketch(texts: DataFrame, width: int) -> np.ndarray:
+    """How often shingles repeat, as powers of two in a table of ``FREQUENCY_SLOTS`` bytes that all shingles share.
 
-    A shingle that frequent is as frequent in at least one batch of rows, so
-    counting inside batches finds them all; their number is at most a thousand
-    times the mean set size, whatever the table's size. They only decide the
+    Every batch of rows counts its own repeats and adds them up by slot, so what reaches the driver is
+    bounded by the number of slots, whatever the table's size. The sketch only decides the
     order of shingles, never which documents are compared.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,15 +61,14 @@ def frequent_shingles(texts: DataFrame, width: int) -> tuple[np.ndarray, np.ndar
             sets = list(shingle_sets(batch.column("text"), width))
             if sets:
                 found, n = np.unique(np.concatenate(sets), return_counts=True)
-                often = n >= max(5, len(sets) // 1000)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(found[often].view(np.int64)), pa.array(n[often].astype(np.int64))], ["token", "n"])
+                slots = (found[n > 1] % np.uint64(FREQUENCY_SLOTS)).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(n[n > 1])], ["slot", "n"])
 
-    counts = (texts.select("text").mapInArrow(count, "token bigint, n bigint")
-              .groupBy("token").agg(F.sum("n").alias("n")).toPandas())
-    tokens = counts["token"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(tokens)
-    return tokens[order], counts["n"].to_numpy(np.int64)[order]
+    counts = texts.select("text").mapInArrow(count, "slot int, n bigint").groupBy("slot").agg(
+        F.log2(F.sum("n")).cast("int").alias("power")).toPandas()
+    sketch = np.zeros(FREQUENCY_SLOTS, np.uint8)
+    sketch[counts["slot"].to_numpy(np.int64)] = counts["power"].to_numpy(np.uint8)
+    return sketch
 
 
 def _parity_sketch(shingles: np.ndarray, bits: int) -> bytes:
@@ -93,7 +93,7 @@ def _sketch_distance(a: bytes, b: bytes) -> int:
 
 def _signatures(texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Size, digest, prefix and sketch of every text's shingle set."""
-    often, counts = frequent_shingles(texts, width)
+    often = repeat_sketch(texts, width)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,11 +104,8 @@ def _signatures(texts: DataFrame, width: int, percent: int) -> DataFrame:
                     rows.append((0, None, None, None, None, None))
                     continue
                 length = n + (-percent * n // 100) + 1
-                weight = np.zeros(n, np.int64)
-                if len(often):
-                    at = np.minimum(np.searchsorted(often, s), len(often) - 1)
-                    weight = np.where(often[at] == s, counts[at], 0)
-                prefix = np.sort(s[np.argsort(weight, kind="stable")[:length]])
+                rarest = np.argsort(often[s % np.uint64(FREQUENCY_SLOTS)], kind="stable")
+                prefix = np.sort(s[rarest[:length]])
                 rows.append((n, hashlib.blake2b(s.tobytes(), digest_size=16).digest(),
                              hashlib.blake2b(n.to_bytes(8, "little") + prefix.tobytes(), digest_size=16).digest(),
                              prefix.view(np.int64), _parity_sketch(s, _sketch_bits(n)),
