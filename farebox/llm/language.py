@@ -8,7 +8,6 @@ always costs the same and is scored once however often it occurs.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -24,8 +23,9 @@ from farebox.session import read_table
 ORDER = 4
 # Texts per language that the model is fitted on, chosen by a hash of their id.
 SAMPLE_TEXTS = 500
-# Word costs that a task remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
+# Word costs that a task remembers before it starts afresh, words that it scores at once, and
+# characters of text that it counts at once.
+REMEMBERED_WORDS, SCORED_WORDS, COUNTED_CHARS = 200_000, 50_000, 1 << 20
 UNKNOWN = "und"
 
 # Contexts and bytes are packed into one number: a leading 1, then the bytes.
@@ -110,41 +110,55 @@ def fit_languages(labelled: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> dict
             for lang, part in rows.groupby("lang")}
 
 
+def text_groups(texts: pd.Series) -> Iterator[list[str | None]]:
+    """``texts`` in order, in groups of about ``COUNTED_CHARS`` characters."""
+    group, size = [], 0
+    for text in texts:
+        group.append(text)
+        size += len(text or "") + 1
+        if size >= COUNTED_CHARS:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
+
+
 def identify_languages(docs: DataFrame, models: dict[str, tuple[Table, Table]], text_col: str = "text") -> DataFrame:
-    """``docs`` with a last column ``language``: ``lang_pred`` and its ``score`` from 0 to 1.
+    """``(row, language)`` for every row of ``docs``: the row as a struct, and ``lang_pred`` with its ``score`` from 0 to 1.
 
     The language with the shortest code for the whole text wins; the score is its
     probability when all languages are equally likely beforehand. A null text
-    or one without letters gets ``und`` and 0, as does every text if no language
-    was learned. Repeated rows get equal answers.
+    or one without letters gets ``und`` and 0. If no language was learned, other texts get
+    null and 0. Repeated rows get equal answers.
     """
     names = sorted(models)
     tables = [models[name] for name in names]
-    letter = re.compile(r"[^\W\d_]")
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         places: dict[str, int] = {}
         costs = np.zeros((0, len(names)))
         for texts in batches:
-            if len(places) > REMEMBERED_WORDS:
-                places, costs = {}, costs[:0]
-            counted = [Counter(text.lower().split()) if names and text and letter.search(text) else None for text in texts]
-            new = list({word for words in counted if words for word in words if word not in places})
-            if new:
-                places.update(zip(new, range(len(places), len(places) + len(new))))
-                costs = np.concatenate([costs, word_costs(tables, new)])
             answers = []
-            for words in counted:
-                if words is None:
-                    answers.append((UNKNOWN, 0.0))
-                    continue
-                bits = np.fromiter(words.values(), float) @ costs[[places[word] for word in words]]
-                best = int(bits.argmin())
-                answers.append((names[best], float(1 / np.exp2(np.maximum(bits[best] - bits, -1000)).sum())))
+            for group in text_groups(texts):
+                counted = [Counter(text.lower().split()) if text and any(map(str.isalpha, text)) else None for text in group]
+                words = {word for count in counted if names and count for word in count}
+                if len(places) + len(words) > REMEMBERED_WORDS:
+                    places, costs = {}, costs[:0]
+                new = [word for word in words if word not in places]
+                places.update(zip(new, range(len(places), len(places) + len(new))))
+                costs = np.concatenate([costs, *(word_costs(tables, new[i:i + SCORED_WORDS]) for i in range(0, len(new), SCORED_WORDS))])
+                for count in counted:
+                    if count is None or not names:
+                        answers.append((UNKNOWN if count is None else None, 0.0))
+                        continue
+                    bits = np.fromiter(count.values(), float) @ costs[[places[word] for word in count]]
+                    best = int(bits.argmin())
+                    answers.append((names[best], float(1 / np.exp2(np.maximum(bits[best] - bits, -1000)).sum())))
             yield pd.DataFrame(answers, columns=["lang_pred", "score"])
 
-    return docs.withColumn("language", predict(F.col(text_col)))
+    rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), F.col(text_col).alias("text"))
+    return rows.select("row", predict("text").alias("language"))
 
 
 def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -152,11 +166,16 @@ def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select(
         "doc_id", "text", "lang", (F.crc32(F.col("doc_id").cast("string")) % 5 == 0).alias("held_out"))
     models = fit_languages(docs.where("not held_out").select(F.col("doc_id").alias("id"), "lang", "text"))
-    return identify_languages(docs, models).select("doc_id", "held_out", "language.lang_pred", "language.score")
+    return identify_languages(docs, models).select("row.doc_id", "row.held_out", "language.lang_pred", "language.score")
+
 
+def in_a_known_language(docs: DataFrame, id_col: str = "doc_id", lang_col: str = "lang", text_col: str = "text") -> DataFrame:
+    """``docs`` without the rows that have no language, and with a predicted language where none is given.
 
-def in_a_known_language(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """``docs`` without the rows that have no language: null texts and texts without letters."""
-    models = fit_languages(docs.select(F.col(id_col).alias("id"), "lang", "text"))
-    row = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), "text")
-    return identify_languages(row, models).where(F.col("language.lang_pred") != UNKNOWN).select("row.*")
+    Null texts and texts without letters go. The model learns from the rows that
+    have a language; if none has one, the others stay without.
+    """
+    models = fit_languages(docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text")))
+    found = identify_languages(docs, models, text_col).where(f"not language.lang_pred <=> '{UNKNOWN}'")
+    lang = F.coalesce(F.col("row")[lang_col], F.col("language.lang_pred"))
+    return found.select(F.col("row").withField(f"`{lang_col}`", lang).alias("row")).select("row.*")

@@ -12,6 +12,8 @@ from farebox.session import read_table
 # Exponent that flattens source sizes into target weights: 1 keeps the sizes'
 # own proportions, 0 gives every source the same weight.
 FLATTENING = 0.7
+# Up to this many sources, their repetition rates are sent to the documents; beyond it, the two are joined by source.
+FEW_SOURCES = 10_000
 
 
 def poisson_steps(rates: pd.Series) -> pd.Series:
@@ -39,7 +41,7 @@ def repeat_to_weights(docs: DataFrame, weights: DataFrame, epochs: float = 1.0,
     ``weights`` has one row per ``source`` (null allowed) and a non-negative
     ``weight``; the result holds about ``epochs`` times the characters of the
     sources that have a weight, shared out in those proportions. A source
-    without a weight is left out. Each document draws its number of copies by
+    without a weight is left out, and so is one whose texts are all null or empty; the others share its weight. Each document draws its number of copies by
     inverting a Poisson distribution at a point hashed from ``seed`` and its id, so
     reruns and retried tasks repeat the same draws; rows that share an id share
     the draw. Rows come back in random order, with the columns of ``docs``.
@@ -48,11 +50,14 @@ def repeat_to_weights(docs: DataFrame, weights: DataFrame, epochs: float = 1.0,
         "row", F.col("row")[id_col].alias("id"), F.col("row")[source_col].alias("source"))
     sizes = docs.groupBy(F.col(source_col).alias("of")).agg(
         F.sum(F.coalesce(F.length(text_col), F.lit(0)).cast("double")).alias("size"))
-    targets = sizes.join(weights, F.col("of").eqNullSafe(F.col("source"))).select("of", "size", "weight")
+    targets = sizes.where("size > 0").join(weights, F.col("of").eqNullSafe(F.col("source"))).select("of", "size", "weight")
     totals = targets.agg(F.sum("size").alias("all_size"), F.sum("weight").alias("all_weight"))
-    rate = F.when(F.col("size") > 0, F.lit(epochs) * F.col("all_size") * F.col("weight") / F.col("all_weight") / F.col("size"))
+    rate = F.lit(epochs) * F.col("all_size") * F.col("weight") / F.nullif("all_weight", F.lit(0.0)) / F.col("size")
     steps = F.pandas_udf(poisson_steps, "array<double>")(F.coalesce(rate, F.lit(0.0)))
     chances = targets.join(totals).select("of", steps.alias("steps"))
+    known = chances.take(FEW_SOURCES + 1)
+    if len(known) <= FEW_SOURCES:
+        chances = F.broadcast(docs.sparkSession.createDataFrame(known, chances.schema))
 
     point = F.expr(f"shiftrightunsigned(xxhash64({int(seed)}, id), 11) / pow(2, 53)")
     drawn = rows.join(chances, F.col("source").eqNullSafe(F.col("of"))).withColumn("point", point)

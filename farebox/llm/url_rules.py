@@ -86,6 +86,7 @@ def judge_urls(spark: SparkSession, pages: DataFrame, rules: DataFrame, work_dir
     aliases: spellings of the same address and all pages tied to it by
     redirects or canonical links, in any number of steps. One blocked alias
     blocks it, unless a rule allows another; without any rule it is allowed.
+    A null url or one without a host is allowed and is nobody's alias.
     """
     path = f"{work_dir}/urls"
     pages.select("page_id", "url", F.coalesce(declared_links(F.col("html"), F.col("url")), F.array().cast("array<string>"))
@@ -96,7 +97,8 @@ def judge_urls(spark: SparkSession, pages: DataFrame, rules: DataFrame, work_dir
     with_rules(urls, rules).write.parquet(f"{work_dir}/ruled")
     ruled = spark.read.parquet(f"{work_dir}/ruled")
 
-    links = seen.select("url", F.explode("links").alias("link")).select(page_key(F.col("url")), page_key(F.col("link")))
+    links = seen.select("url", F.explode("links").alias("link")).where((host_of(F.col("url")) != "") & (host_of(F.col("link")) != ""))
+    links = links.select(page_key(F.col("url")), page_key(F.col("link")))
     classes = connected_components(spark, links, f"{work_dir}/aliases")
     known = ruled.where("host != ''").join(classes, "node", "left").withColumn("alias_of", F.coalesce("component", "node"))
     decided = known.where("ruled is not null").groupBy("alias_of").agg(

@@ -164,6 +164,15 @@ def test_mixing_reaches_target_weights(spark):
     assert sorted(map(tuple, mixed.collect())) == sorted(map(tuple, mixing.repeat_to_weights(docs.repartition(7), weights).collect()))
 
 
+def test_an_empty_source_leaves_its_share_to_the_others(spark, monkeypatch):
+    docs = spark.range(400).selectExpr("id doc_id", "if(id < 200, 'text', '') text", "if(id < 200, 'full', 'empty') source")
+    weights = spark.createDataFrame([("full", 1.0), ("empty", 1.0)], "source string, weight double")
+    count = mixing.repeat_to_weights(docs, weights).count()
+    assert 150 < count < 250
+    monkeypatch.setattr(mixing, "FEW_SOURCES", 0)
+    assert mixing.repeat_to_weights(docs, weights).count() == count
+
+
 def test_archives_read_back(spark, texts, tmp_path):
     long = "<p>\r\n\r\nWARC/1.1\r\n</p>" * 60
     payloads = [*texts, long, long, long + "é", "", None, long]
@@ -197,9 +206,31 @@ def test_languages_are_told_apart(spark):
     rows = [(i, lang, " ".join(rng.choice(words[lang]) for _ in range(20))) for i, lang in enumerate(["xx", "yy"] * 30)]
     docs = spark.createDataFrame(rows + [(90, "xx", None), (91, None, "12 !?"), (92, None, "")], "id long, lang string, text string")
     models = language.fit_languages(docs.where("id < 20 or id >= 90"))
-    got = {r["id"]: r for r in language.identify_languages(docs, models).collect()}
-    assert all(got[i]["language"]["lang_pred"] == lang for i, lang, _ in rows)
-    assert all(tuple(got[i]["language"]) == ("und", 0.0) for i in (90, 91, 92))
+    docs = docs.union(spark.createDataFrame([(93, None, "½ ² ①"), (94, None, "½ the ①")], docs.schema))
+    got = {r["row"]["id"]: r["language"] for r in language.identify_languages(docs, models).collect()}
+    assert all(got[i]["lang_pred"] == lang for i, lang, _ in rows) and got[94]["lang_pred"] == "xx"
+    assert all(tuple(got[i]) == ("und", 0.0) for i in (90, 91, 92, 93))
+
+
+@pytest.mark.parametrize("remembered,chars", [(5, 1), (3, 10_000)])
+def test_answers_do_not_depend_on_memory(spark, monkeypatch, texts, remembered, chars):
+    docs = spark.createDataFrame([(i, "xy"[i % 2], text) for i, text in enumerate(texts)], "id long, lang string, text string")
+    models = language.fit_languages(docs)
+    want = language.identify_languages(docs, models).collect()
+    for name, value in (("REMEMBERED_WORDS", remembered), ("COUNTED_CHARS", chars), ("SCORED_WORDS", 2)):
+        monkeypatch.setattr(language, name, value)
+    for a, b in zip(want, language.identify_languages(docs, models).collect()):
+        assert a["row"] == b["row"] and a["language"]["lang_pred"] == b["language"]["lang_pred"]
+        assert np.isclose(a["language"]["score"], b["language"]["score"])
+
+
+def test_missing_languages_are_filled_in(spark):
+    rows = [(1, "the thing", "xx"), (2, "une chose", "yy"), (3, "the other thing", None), (4, None, "xx"), (5, "12!", None)]
+    docs = spark.createDataFrame([(*row, "x") for row in rows], "doc_id long, text string, lang string, language string")
+    assert {r["doc_id"]: r["lang"] for r in language.in_a_known_language(docs).collect()} == {1: "xx", 2: "yy", 3: "xx"}
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = language.in_a_known_language(unlabelled)
+    assert kept.columns == docs.columns and {r["doc_id"]: r["lang"] for r in kept.collect()} == {1: None, 2: None, 3: None}
 
 
 def test_word_costs_follow_the_escapes():
@@ -225,6 +256,36 @@ def test_blocks_follow_redirects_and_canonical_links(spark, tmp_path):
     assert {i for i, verdict in found.items() if verdict == "block"} == {1} and len(found) == 9
 
 
+def test_broken_links_tie_no_sites_together(spark, tmp_path):
+    broken = "<link rel=canonical href='http://'>"
+    pages = [(1, "http://bad.org/x/", broken), (2, "http://free.org/", broken), (3, None, "<link rel=canonical href='http://bad.org/x/'>"),
+             (4, "?", "<link rel=canonical href='http://free.org/'>")]
+    rules = spark.createDataFrame([("bad.org", "/x/", "block")], "host string, path string, verdict string")
+    df = spark.createDataFrame(pages, "page_id long, url string, html string")
+    judged = url_rules.judge_urls(spark, df, rules, str(tmp_path)).collect()
+    assert {r["page_id"]: r["verdict"] for r in judged} == {1: "block", 2: "allow", 3: "allow", 4: "allow"}
+
+
+def test_hosts_paths_and_rules_match_a_plain_reading(spark, tmp_path):
+    hosts = ["example.com", "WWW.Example.com", "a.www.example.com", "myexample.com", "x.net", "net", "b.org", ""]
+    urls = [f"{scheme}{host}{path}" for scheme in ("http://", "HTTPS://", "") for host in hosts
+            for path in ("", "/", "/en/", "/en", "/es/a?b=/fr/", "/fr/#x", "?/en/", "//en/")] + [None]
+    rules = [(f"{host}{path}", host, path, verdict) for host, path, verdict in url_rules.RULES]
+
+    def read(url):
+        rest = url.partition("://")[2] if url else ""
+        end = min([rest.find(c) for c in "/?#" if c in rest] or [len(rest)])
+        host, path = rest[:end].lower(), rest[end:].split("?")[0].split("#")[0]
+        fitting = [r for r in rules if (host == r[1] or host.endswith("." + r[1])) and path.startswith(r[2])]
+        best = max(fitting, key=lambda r: len(r[0]), default=(None, "", "", "allow"))
+        return host, path, best[0], best[3]
+
+    df = spark.createDataFrame([(i, url, None) for i, url in enumerate(urls)], "page_id long, url string, html string")
+    table = spark.createDataFrame(url_rules.RULES, "host string, path string, verdict string")
+    got = {r["page_id"]: (r["host"] or "", r["path"] or "", r["rule"], r["verdict"]) for r in url_rules.judge_urls(spark, df, table, str(tmp_path)).collect()}
+    assert got == {i: read(url) for i, url in enumerate(urls)}
+
+
 def test_empty_tables(spark, tmp_path):
     docs = _docs(spark, ["x"]).limit(0)
     assert jaccard_join.one_per_group(spark, docs, f"{tmp_path}/a").isEmpty()
