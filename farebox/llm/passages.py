@@ -17,6 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,8 +31,8 @@ HASH_BYTES = 5
 HELD_ROWS = 50_000
 
 FILED = "anchor bigint, id bigint, version int, start int, windows binary"
-# A repeat has no anchor; a window whose anchor may have more rows elsewhere is still open and names both.
-SETTLED = "id bigint, version int, start int, stop int, anchor bigint, window bigint"
+# A repeat has no anchor; a stretch of windows whose anchor may have more rows elsewhere is still open and keeps both.
+SETTLED = "id bigint, version int, start int, stop int, anchor bigint, windows binary"
 WORD = re.compile(rb"[^ \t-\r]+")
 
 
@@ -87,7 +88,7 @@ def filed_windows(texts: DataFrame, width: int) -> DataFrame:
 
 def _windows_of(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each window's hash, row and place in the row."""
-    count = np.fromiter((len(w.as_buffer()) for w in rows["windows"]), np.int64, len(rows)) // HASH_BYTES
+    count = pc.binary_length(rows["windows"]).to_numpy().astype(np.int64) // HASH_BYTES
     packed = np.frombuffer(b"".join(rows["windows"].to_pylist()), np.uint8).reshape(-1, HASH_BYTES)
     hashes = np.zeros((len(packed), 8), np.uint8)
     hashes[:, :HASH_BYTES] = packed
@@ -95,18 +96,16 @@ def _windows_of(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return hashes.view(np.uint64).ravel(), row, np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
 
 
-def _settled(rows: pa.Table, at: np.ndarray, start: np.ndarray, stop: np.ndarray, window: np.ndarray | None = None) -> pa.RecordBatch:
-    took, none = rows.drop_columns("windows").take(pa.array(at)), pa.nulls(len(at), pa.int64())
-    return pa.RecordBatch.from_arrays([
-        *(took[c].combine_chunks() for c in ("id", "version")), pa.array(start.astype(np.int32)), pa.array(stop.astype(np.int32)),
-        none if window is None else took["anchor"].combine_chunks(), none if window is None else pa.array(window.view(np.int64))],
-        [field.split()[0] for field in SETTLED.split(", ")])
+def _settled(rows: pa.Table, start: np.ndarray, stop: np.ndarray, still_open: bool = False) -> pa.RecordBatch:
+    of = [rows[c].combine_chunks() for c in ("id", "version")]
+    kept = [rows[c].combine_chunks() if still_open else pa.nulls(len(rows), kind) for c, kind in (("anchor", pa.int64()), ("windows", pa.binary()))]
+    return pa.RecordBatch.from_arrays([*of, pa.array(start.astype(np.int32)), pa.array(stop.astype(np.int32)), *kept],
+                                      [field.split()[0] for field in SETTLED.split(", ")])
 
 
-def _open_windows(rows: pa.Table, width: int) -> pa.RecordBatch:
-    window, row, place = _windows_of(rows)
-    start = rows["start"].to_numpy()[row] + place
-    return _settled(rows, row, start, start + width, window)
+def _open(rows: pa.Table, width: int) -> pa.RecordBatch:
+    start, count = rows["start"].to_numpy(), pc.binary_length(rows["windows"]).to_numpy() // HASH_BYTES
+    return _settled(rows, start, start + count + width - 1, still_open=True)
 
 
 def _repeats(rows: pa.Table, width: int) -> pa.RecordBatch:
@@ -125,11 +124,11 @@ def _repeats(rows: pa.Table, width: int) -> pa.RecordBatch:
     new = np.flatnonzero(new)
     head, tail = later[new[:-1]], later[new[1:] - 1]
     start = rows["start"].to_numpy()[row[head]]
-    return _settled(rows, row[head], start + place[head], start + place[tail] + width)
+    return _settled(rows.drop_columns("windows").take(pa.array(row[head])), start + place[head], start + place[tail] + width)
 
 
 def settled_windows(filed: DataFrame, width: int) -> DataFrame:
-    """Repeats found inside tasks, and the windows of anchors that reach over the edge of a task or are very frequent."""
+    """Repeats found inside tasks, and open stretches: their anchors reach over the edge of a task or are very frequent."""
     def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
         unsettled = None  # the anchor at hand if some of its rows lie elsewhere
@@ -141,7 +140,7 @@ def settled_windows(filed: DataFrame, width: int) -> DataFrame:
                 unsettled = anchors[0]
             done = int(np.searchsorted(anchors, unsettled, "right")) if anchors[0] == unsettled else 0
             if done:
-                yield _open_windows(pa.Table.from_batches([batch[:done]]), width)
+                yield _open(pa.Table.from_batches([batch[:done]]), width)
                 batch, anchors = batch[done:], anchors[done:]
                 if not len(batch):
                     continue
@@ -151,14 +150,29 @@ def settled_windows(filed: DataFrame, width: int) -> DataFrame:
                 held = []
             held.append(batch[last:])
             if sum(map(len, held)) > HELD_ROWS:
-                yield _open_windows(pa.Table.from_batches(held), width)
+                yield _open(pa.Table.from_batches(held), width)
                 held, unsettled = [], anchors[-1]
         if held:
-            yield _open_windows(pa.Table.from_batches(held), width)
+            yield _open(pa.Table.from_batches(held), width)
 
     return filed.repartitionByRange("anchor", "id").sortWithinPartitions("anchor", "id").mapInArrow(settle, SETTLED)
 
 
+def repeats_of_open_stretches(stretches: DataFrame, width: int) -> DataFrame:
+    """Repeats ``(id, version, start, stop)`` among stretches whose rows lie in several tasks.
+
+    Of equal stretches, all but those of the first document repeat as a whole. So only one of
+    each kind is compared window by window, however many documents share it.
+    """
+    kind, span = ["anchor", "windows"], ["id", "version", "start", "stop"]
+    known = stretches.join(stretches.groupBy(kind).agg(F.min("id").alias("first")), kind)
+    place = F.expr(f"posexplode(transform(sequence(0, length(windows) div {HASH_BYTES} - 1), i -> substring(windows, i * {HASH_BYTES} + 1, {HASH_BYTES})))")
+    single = known.where("id = first").select("id", "version", "start", "anchor", place.alias("place", "window")).selectExpr(
+        "id", "version", "start + place start", f"start + place + {width} stop", "anchor", "window")
+    shared = single.groupBy("anchor", "window").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last").drop("last")
+    return known.where("id > first").select(span).union(single.join(shared, ["anchor", "window"]).where("id > first").select(span))
+
+
 def _cut(texts: pd.Series, cuts: pd.Series) -> pd.Series:
     def cut(text: str | None, spans: np.ndarray | None) -> str | None:
         if spans is None or text is None:
@@ -190,11 +204,9 @@ def beside_cut_texts(spark: SparkSession, docs: DataFrame, work_dir: str, width:
     settled_windows(filed_windows(texts, width), width).write.parquet(f"{work_dir}/settled")
     settled = spark.read.schema(SETTLED).parquet(f"{work_dir}/settled")
 
-    key, span = ["anchor", "window"], ["id", "version", "start", "stop"]
-    shared = settled.where("anchor is not null").groupBy(key).agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    later = settled.join(shared.drop("last"), key).where("id > first").select(span)
-    cuts = settled.where("anchor is null").select(span).union(later).groupBy("id", "version").agg(
-        F.collect_set(F.expr("shiftleft(cast(start as bigint), 32) + stop")).alias("cuts"))
+    found = settled.where("anchor is null").select("id", "version", "start", "stop").union(
+        repeats_of_open_stretches(settled.where("anchor is not null"), width))
+    cuts = found.groupBy("id", "version").agg(F.collect_set(F.expr("shiftleft(cast(start as bigint), 32) + stop")).alias("cuts"))
     rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), number.alias("id"), version.alias("version"),
                        F.col(text_col).alias("text"))
     return rows.join(cuts, ["id", "version"], "left").select("row", F.pandas_udf(_cut, "string")("text", "cuts").alias("left"))
