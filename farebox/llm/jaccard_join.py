@@ -29,8 +29,8 @@ GROUP_SIZE = 8
 # In the first round each shingle's first groups meet all its others; later
 # rounds take this many times more, but only where components still differ.
 FIRST_PIVOTS, PIVOT_GROWTH = 16, 16
-# Slots of the sketch that orders shingles by frequency.
-FREQUENCY_SLOTS = 1 << 22
+# Slots of the sketch that orders shingles by frequency; slots with fewer repeats than the least count as rare.
+FREQUENCY_SLOTS, LEAST_REPEATS = 1 << 20, 8
 # Slots of the bit map that tells executors which documents to shingle again.
 SLOTS = 1 << 25
 # Bits for each shingle in the sketch that rules out pairs before their texts are read
@@ -65,7 +65,7 @@ def repeat_sketch(texts: DataFrame, width: int) -> np.ndarray:
                 yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(n[n > 1])], ["slot", "n"])
 
     counts = texts.select("text").mapInArrow(count, "slot int, n bigint").groupBy("slot").agg(
-        F.log2(F.sum("n")).cast("int").alias("power")).toPandas()
+        F.log2(F.sum("n")).cast("int").alias("power"), F.sum("n").alias("n")).where(f"n >= {LEAST_REPEATS}").select("slot", "power").toPandas()
     sketch = np.zeros(FREQUENCY_SLOTS, np.uint8)
     sketch[counts["slot"].to_numpy(np.int64)] = counts["power"].to_numpy(np.uint8)
     return sketch
