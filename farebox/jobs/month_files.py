@@ -27,9 +27,9 @@ NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 def field_name(name: Column) -> Column:
     """The table's name for a header field, however a month spells it."""
     name = F.lower(F.replace(F.regexp_replace(F.trim(name), "[ -]", "_"), F.lit("__"), F.lit("_")))
-    name = F.regexp_replace(name, "^[tl]pep_", "")
-    return F.regexp_replace(F.regexp_replace(name, "^pu_?location_?id$", "pickup_location_id"),
-                            "^do_?location_?id$", "dropoff_location_id")
+    name = F.regexp_replace(name, "^(tpep|lpep)_", "")
+    return (F.when(name.isin("pulocationid", "pu_location_id"), "pickup_location_id")
+            .when(name.isin("dolocationid", "do_location_id"), "dropoff_location_id").otherwise(name))
 
 
 def typed(text: Column, kind: str) -> Column:
@@ -51,18 +51,20 @@ def expected_months(spark: SparkSession, start: dt.date, end: dt.date, services:
     return names.select("taxi_type", F.explode(months).alias("file_month"))
 
 
-def published_files(lines: DataFrame, months: DataFrame) -> DataFrame:
-    """One row per file of ``months``: its newest version, that version's field names, and how many versions arrived.
-
-    Only header lines are read.
-    """
+def file_versions(lines: DataFrame) -> DataFrame:
+    """One row per file and publication: its service, month and field names. Only header lines are read."""
     parts = r"^([^_]+)_tripdata_(\d{4}-\d{2})"
-    headers = lines.where("line_no = 1").select(
-        "file_name", "published_at", "line", F.regexp_extract("file_name", parts, 1).alias("taxi_type"),
-        F.concat(F.regexp_extract("file_name", parts, 2), F.lit("-01")).try_cast("date").alias("file_month"))
-    return headers.join(months, ["taxi_type", "file_month"]).groupBy("taxi_type", "file_month", "file_name").agg(
+    return lines.where("line_no = 1").select(
+        "file_name", "published_at", F.regexp_extract("file_name", parts, 1).alias("taxi_type"),
+        F.concat(F.regexp_extract("file_name", parts, 2), F.lit("-01")).try_cast("date").alias("file_month"),
+        F.transform(F.split("line", ","), field_name).alias("names"))
+
+
+def published_files(lines: DataFrame, months: DataFrame) -> DataFrame:
+    """One row per file of ``months``: its newest version, that version's field names, and how many versions arrived."""
+    return file_versions(lines).join(months, ["taxi_type", "file_month"]).groupBy("taxi_type", "file_month", "file_name").agg(
         F.max("published_at").alias("published_at"), F.count_distinct("published_at").alias("versions"),
-        F.transform(F.split(F.max_by("line", "published_at"), ","), field_name).alias("names"))
+        F.max_by("names", "published_at").alias("names"))
 
 
 def file_rows(lines: DataFrame, files: DataFrame) -> DataFrame:
@@ -71,7 +73,7 @@ def file_rows(lines: DataFrame, files: DataFrame) -> DataFrame:
         "values", F.split("line", ",", -1)).withColumn("complete", F.size("values") == F.size("names"))
 
 
-def _field(name: str) -> Column:
+def field(name: str) -> Column:
     # Position 0 means that the file lacks the field; get() gives NULL for -1.
     return typed(F.get("values", F.array_position("names", F.lit(name)).cast("int") - 1), FIELDS[name]).alias(name)
 
@@ -98,7 +100,7 @@ def load_month_files(spark: SparkSession, tables_dir: str, start: dt.date = STAR
     rows = file_rows(lines, files)
     rows.where("not complete").select("file_name", "published_at", "line_no", "line").write.parquet(
         f"{root}/rejected_lines/run={run}")
-    rows.where("complete").select("taxi_type", "file_name", *map(_field, FIELDS)).write.parquet(f"{root}/trips/run={run}")
+    rows.where("complete").select("taxi_type", "file_name", *map(field, FIELDS)).write.parquet(f"{root}/trips/run={run}")
     return spark.read.schema(SCHEMA).parquet(f"{root}/trips/run={run}")
 
 
@@ -110,7 +112,7 @@ def month_file_inventory(spark: SparkSession, tables_dir: str, start: dt.date =
     files, key = published_files(lines, months), ["taxi_type", "file_month"]
     arrived = files.groupBy(key).agg(F.count("*").alias("files"), F.sum("versions").alias("versions"),
                                      F.max("published_at").alias("last_published"))
-    off_month = F.col("complete") & (F.trunc(_field("pickup_datetime"), "month") != F.col("file_month"))
+    off_month = F.col("complete") & (F.trunc(field("pickup_datetime"), "month") != F.col("file_month"))
     counted = file_rows(lines, files).groupBy(key).agg(
         F.count_if("complete").alias("loaded_rows"), F.count_if(~F.col("complete")).alias("rejected_lines"),
         F.count_if(off_month).alias("off_month_rows"))
@@ -119,17 +121,18 @@ def month_file_inventory(spark: SparkSession, tables_dir: str, start: dt.date =
         *key, count("files"), count("versions"), "last_published", *map(count, ("loaded_rows", "rejected_lines", "off_month_rows")))
 
 
-_NEWEST_SQL = r"""
+def newest_files_sql(condition: str) -> str:
+    """The newest version of the files that meet ``condition``, split into fields."""
+    return r"""
 WITH headers AS (
   SELECT file_name, published_at, regexp_extract(file_name, '^([^_]+)_', 1) AS taxi_type,
          CAST(regexp_extract(file_name, '_tripdata_(\d{4}-\d{2})', 1) || '-01' AS DATE) AS file_month,
          list_transform(string_split(line, ','), lambda h: regexp_replace(regexp_replace(regexp_replace(
-           lower(replace(replace(replace(trim(h), ' ', '_'), '-', '_'), '__', '_')), '^[tl]pep_', ''),
-           '^pu_?location_?id$', 'pickup_location_id'), '^do_?location_?id$', 'dropoff_location_id')) AS names
+           lower(replace(replace(replace(trim(h), ' ', '_'), '-', '_'), '__', '_')), '^(tpep|lpep)_', ''),
+           '^(pulocationid|pu_location_id)$', 'pickup_location_id'), '^(dolocationid|do_location_id)$', 'dropoff_location_id')) AS names
   FROM month_file_lines WHERE line_no = 1
 ), wanted AS (
-  SELECT * FROM headers
-  WHERE taxi_type IN ('yellow', 'green') AND file_month BETWEEN DATE '2019-03-01' AND DATE '2019-07-01'
+  SELECT * FROM headers WHERE """ + condition + """
 ), newest AS (
   SELECT * FROM wanted QUALIFY published_at = max(published_at) OVER (PARTITION BY file_name)
 ), split AS (
@@ -138,7 +141,10 @@ WITH headers AS (
 )"""
 
 
-def _field_sql(name: str, kind: str) -> str:
+_NEWEST_SQL = newest_files_sql("taxi_type IN ('yellow', 'green') AND file_month BETWEEN DATE '2019-03-01' AND DATE '2019-07-01'")
+
+
+def field_sql(name: str, kind: str) -> str:
     text = f"fields[list_position(names, '{name}')]"
     if kind == "timestamp":
         return f"try_strptime({text}, '%Y-%m-%d %H:%M:%S')"
@@ -146,7 +152,7 @@ def _field_sql(name: str, kind: str) -> str:
 
 
 LOAD_MONTH_FILES_SQL = f"""{_NEWEST_SQL}
-SELECT taxi_type, file_name, {', '.join(f'{_field_sql(*f)} AS {f[0]}' for f in FIELDS.items())}
+SELECT taxi_type, file_name, {', '.join(f'{field_sql(*f)} AS {f[0]}' for f in FIELDS.items())}
 FROM split WHERE complete
 """
 
@@ -160,7 +166,7 @@ MONTH_FILE_INVENTORY_SQL = f"""{_NEWEST_SQL}, months AS (
   FROM wanted GROUP BY ALL
 ), counted AS (
   SELECT taxi_type, file_month, count(*) FILTER (complete) AS loaded_rows, count(*) FILTER (NOT complete) AS rejected_lines,
-         count(*) FILTER (complete AND date_trunc('month', {_field_sql('pickup_datetime', 'timestamp')}) <> file_month) AS off_month_rows
+         count(*) FILTER (complete AND date_trunc('month', {field_sql('pickup_datetime', 'timestamp')}) <> file_month) AS off_month_rows
   FROM split GROUP BY ALL
 )
 SELECT taxi_type, file_month, coalesce(files, 0) AS files, coalesce(versions, 0) AS versions, last_published,

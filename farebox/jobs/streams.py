@@ -17,7 +17,7 @@ from farebox.operators.ranking import top_k
 from farebox.schemas import flat_schema
 from farebox.session import new_run_dir, prepare, read_table, table_path
 from farebox.sources.files import external_location
-from farebox.streaming import topic
+from farebox.streaming import pairing, topic
 from farebox.streaming.runner import KeyedWindowStream, state_partitions
 from farebox.streaming.windows import session_count, tumbling_count, tumbling_sum
 
@@ -109,6 +109,19 @@ def decode_trip_messages(spark: SparkSession, tables_dir: str, root: str | None
     return spark.read.parquet(f"{root}/trips").select(*topic.DECODED_COLUMNS)
 
 
+def match_trip_events(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Finished trips, paired from the topic's start and end messages.
+
+    Events that stay alone and unreadable messages get the tables ``unmatched`` and ``unreadable`` below ``root``.
+    """
+    prepare(spark)
+    root = root or new_run_dir(spark, "match_trip_events")
+    folder, glob = external_location(spark, table_path(tables_dir, "trip_events"))
+    files = {"pathGlobFilter": glob} if glob else {}
+    pairing.TripMatcher(spark, lambda: spark.readStream.schema(pairing.MESSAGES).options(**files).parquet(folder), root).finish()
+    return spark.read.schema(pairing.TRIPS).parquet(f"{root}/trips")
+
+
 def count_long_trip_messages(spark: SparkSession, tables_dir: str, min_distance: float = 5.0) -> DataFrame:
     """Drain the topic once and count JSON messages with a trip distance above ``min_distance``."""
     prepare(spark)

@@ -35,13 +35,17 @@ def register_external(spark: SparkSession, name: str, location: str, file_glob:
 
     ``location`` is a folder; ``file_glob`` keeps only matching file names.
     The file listing is refreshed on every read through :func:`read_external`,
-    so files added later appear without registering again.
+    so files added later appear without registering again. Plain SQL sees them too in sessions that
+    start with ``spark.sql.filesourceTableRelationCacheSize=0``. New partition folders have to be
+    registered again.
     """
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     options = [f"path '{location}'"]
     if file_glob:
         options.append(f"pathGlobFilter '{file_glob}'")
     spark.sql(f"CREATE TABLE {name} USING parquet OPTIONS ({', '.join(options)})")
+    if any(column.isPartition for column in spark.catalog.listColumns(name)):
+        spark.catalog.recoverPartitions(name)
     return read_external(spark, name)
 
 

@@ -11,7 +11,7 @@ import pandas as pd
 
 TABLES = [
     "yellow_trips", "green_trips", "hvfhv_trips", "fhv_csv_lines", "taxi_zones",
-    "payment_types", "trip_messages", "ride_pages", "book_pages", "month_file_lines",
+    "payment_types", "trip_messages", "ride_pages", "book_pages", "month_file_lines", "ride_updates", "trip_events",
 ]
 
 
