@@ -31,6 +31,8 @@ GROUP_SIZE = 8
 FIRST_PIVOTS, PIVOT_GROWTH = 16, 16
 # Slots of the sketch that orders shingles by frequency; slots with fewer repeats than the least count as rare.
 FREQUENCY_SLOTS, LEAST_REPEATS = 1 << 20, 8
+# Steps between a frequency and its double. They tell the shingles of large groups of near copies apart.
+POWER_STEPS = 6
 # Slots of the bit map that tells executors which documents to shingle again.
 SLOTS = 1 << 25
 # Bits for each shingle in the sketch that rules out pairs before their texts are read
@@ -50,7 +52,7 @@ def _written(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 
 
 def repeat_sketch(texts: DataFrame, width: int) -> np.ndarray:
-    """How often shingles repeat, as powers of two in a table of ``FREQUENCY_SLOTS`` bytes that all shingles share.
+    """How often shingles repeat, as fractions of powers of two in a table of ``FREQUENCY_SLOTS`` bytes that all shingles share.
 
     Every batch of rows counts its own repeats and adds them up by slot, so what reaches the driver is
     bounded by the number of slots, whatever the table's size. The sketch only decides the
@@ -65,7 +67,7 @@ def repeat_sketch(texts: DataFrame, width: int) -> np.ndarray:
                 yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(n[n > 1])], ["slot", "n"])
 
     counts = texts.select("text").mapInArrow(count, "slot int, n bigint").groupBy("slot").agg(
-        F.log2(F.sum("n")).cast("int").alias("power"), F.sum("n").alias("n")).where(f"n >= {LEAST_REPEATS}").select("slot", "power").toPandas()
+        (F.log2(F.sum("n")) * POWER_STEPS).cast("int").alias("power"), F.sum("n").alias("n")).where(f"n >= {LEAST_REPEATS}").select("slot", "power").toPandas()
     sketch = np.zeros(FREQUENCY_SLOTS, np.uint8)
     sketch[counts["slot"].to_numpy(np.int64)] = counts["power"].to_numpy(np.uint8)
     return sketch
