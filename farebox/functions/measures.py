@@ -23,12 +23,6 @@ def money_sum(col: Column | str) -> Column:
     return F.sum(_c(col).cast(MONEY)).cast("double")
 
 
-def money_mean(col: Column | str) -> Column:
-    """Mean over non-NULL values from an exact sum, as DOUBLE."""
-    c = _c(col)
-    return F.try_divide(F.sum(c.cast(MONEY)).cast("double"), F.count(c).cast("double"))
-
-
 def money_mean_null_as_zero(col: Column | str) -> Column:
     """Mean where a NULL counts as 0 (it lowers the mean)."""
     c = F.coalesce(_c(col), F.lit(0.0))

@@ -8,9 +8,9 @@ import uuid
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.operators import writers
+from farebox.operators import releases, writers
 from farebox.plans import documents as docs
-from farebox.session import new_run_dir, path_exists, prepare, read_table
+from farebox.session import new_run_dir, prepare, read_table
 
 
 def new_load_id() -> str:
@@ -40,28 +40,29 @@ def load_rides(spark: SparkSession, pages: DataFrame, root: str) -> str:
     return load_id
 
 
-def load_books(spark: SparkSession, responses: DataFrame, root: str) -> str:
-    """Replace ``books`` and all its child tables under ``root``, then record the load.
+def load_books(spark: SparkSession, responses: DataFrame, root: str, sources: str = "") -> str:
+    """Replace ``books`` and all its child tables under ``root`` together, then record the load; returns their folder.
 
-    Deduplicated books are staged once so every child table explodes the
-    same stored rows instead of repeating the shuffle.
+    Until all tables are complete, readers find the previous load. Deduplicated books are staged
+    once so every child table explodes the same stored rows instead of repeating the shuffle.
     """
-    load_id = new_load_id()
+    load_id, release = new_load_id(), releases.new_release(root)
     books, staged_path = writers.stage_copy(spark, docs.distinct_books(responses), "books-load")
     tables = docs.book_tables(books, load_id)
-    counts = {}
-    for name in docs.BOOK_TABLES:
-        counts[name] = _write_counted(tables[name], f"{root}/{name}", writers.replace_table)
+    counts = {name: _write_counted(tables[name], f"{release}/{name}", writers.write_parquet) for name in docs.BOOK_TABLES}
+    releases.switch_to(spark, root, release, sources)
     record_loads(spark, root, load_id, counts)
     writers.remove_own_folder(spark, staged_path.rsplit("/", 1)[0])
-    return load_id
+    return release
 
 
-def _books_root(spark: SparkSession, tables_dir: str) -> str:
+def _load_catalog(spark: SparkSession, tables_dir: str, again: bool = False) -> str:
+    """The folder of the stored book tables, which are loaded if there are none of the present pages, or ``again``."""
     prepare(spark)
-    root = new_run_dir(spark, "book_catalog")
-    load_books(spark, read_table(spark, tables_dir, "book_pages"), root)
-    return root
+    root = releases.default_root(spark, "books", tables_dir)
+    sources = releases.sources_digest(spark, tables_dir, ["book_pages"])
+    load = lambda: load_books(spark, read_table(spark, tables_dir, "book_pages"), root, sources)
+    return load() if again else releases.current_or_built(spark, root, sources, load)
 
 
 def load_ride_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,31 +84,31 @@ def ride_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_book_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The books table after one load (child tables are written beside it)."""
-    return spark.read.parquet(f"{_books_root(spark, tables_dir)}/books")
+    return spark.read.parquet(f"{_load_catalog(spark, tables_dir, again=True)}/books")
 
 
-def _child(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
-    return spark.read.parquet(f"{_books_root(spark, tables_dir)}/{table}")
+def _stored(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    return spark.read.parquet(f"{_load_catalog(spark, tables_dir)}/{table}")
 
 
 def book_author_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per author name of each book."""
-    return _child(spark, tables_dir, "books__author_name")
+    return _stored(spark, tables_dir, "books__author_name")
 
 
 def book_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per language code of each book."""
-    return _child(spark, tables_dir, "books__language")
+    return _stored(spark, tables_dir, "books__language")
 
 
 def book_editions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per edition object of each book."""
-    return _child(spark, tables_dir, "books__editions__docs")
+    return _stored(spark, tables_dir, "books__editions__docs")
 
 
 def book_edition_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per language code of each edition."""
-    return _child(spark, tables_dir, "books__editions__docs__language")
+    return _stored(spark, tables_dir, "books__editions__docs__language")
 
 
 def top_book_authors(spark: SparkSession, tables_dir: str, k: int = 15) -> DataFrame:
@@ -122,12 +123,12 @@ def top_book_languages(spark: SparkSession, tables_dir: str, k: int = 10) -> Dat
 
 def books_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Books per first publication year, 1997 to 2025."""
-    return docs.books_per_year(load_book_pages(spark, tables_dir))
+    return docs.books_per_year(_stored(spark, tables_dir, "books"))
 
 
 def catalog_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total books, distinct author names and distinct language codes."""
-    root = _books_root(spark, tables_dir)
+    root = _load_catalog(spark, tables_dir)
     return docs.catalog_summary(spark.read.parquet(f"{root}/books"),
                                 spark.read.parquet(f"{root}/books__author_name"),
                                 spark.read.parquet(f"{root}/books__language"))
@@ -142,10 +143,6 @@ def load_history_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/_loads")
 
 
-def load_history(spark: SparkSession, root: str) -> DataFrame | None:
-    return spark.read.parquet(f"{root}/_loads") if path_exists(spark, f"{root}/_loads") else None
-
-
 # Reference SQL (DuckDB dialect).
 
 _RIDES_SQL = """

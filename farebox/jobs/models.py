@@ -43,12 +43,6 @@ def fit_duration_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def load_model(coefficients: DataFrame, service: str) -> LinearDurationModel:
-    """The stored line of one service as a scoring model."""
-    row = coefficients.filter(F.col("service_type") == service).first()
-    return LinearDurationModel(float(row["intercept"]), float(row["slope"]))
-
-
 # Reference SQL (DuckDB dialect).
 
 PREDICTED_TRIP_DURATION_SQL = """

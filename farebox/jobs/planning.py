@@ -99,7 +99,7 @@ def trips_in_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
 def borough_revenue_growth(spark: SparkSession, tables_dir: str, mart_path: str | None = None) -> DataFrame:
     """Monthly revenue per service and pickup borough beside the same month a year earlier.
 
-    Reads the stored mart at ``mart_path``; without one, the mart is computed.
+    Reads the stored mart, at ``mart_path`` if given.
     """
     monthly = revenue_mart(spark, tables_dir, mart_path).groupBy("service_type", "pickup_borough", "revenue_month").agg(
         F.sum("revenue_monthly_total_amount").alias("revenue"), F.sum("total_monthly_trips").alias("trips"))

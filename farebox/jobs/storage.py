@@ -122,10 +122,13 @@ def payment_lookup_seed(spark: SparkSession, tables_dir: str) -> DataFrame:
 def model_data_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten declared tests over the modelled tables, one row per test (not raised)."""
     prepare(spark)
-    layers = wh.warehouse_layers(read_table(spark, tables_dir, "yellow_trips"),
-                                 read_table(spark, tables_dir, "green_trips"),
-                                 read_table(spark, tables_dir, "taxi_zones"))
-    tables = {"taxi_zones": read_table(spark, tables_dir, "taxi_zones"), **layers}
+    zones = read_table(spark, tables_dir, "taxi_zones")
+    layers = wh.warehouse_layers(read_table(spark, tables_dir, "yellow_trips"), read_table(spark, tables_dir, "green_trips"), zones)
+    return tests_of_models(spark, {"taxi_zones": zones, **layers})
+
+
+def tests_of_models(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
+    """The declared tests over ``tables``: the modelled tables and ``taxi_zones``."""
     accepted = (1, 2, 3, 4, 5)
     checks = [
         Check("taxi_zones", "LocationID", "not_null"),

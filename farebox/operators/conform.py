@@ -66,7 +66,3 @@ def union_common(frames_by_tag: dict[str, DataFrame], tag_column: str) -> DataFr
 def union_evolving(frames: list[DataFrame]) -> DataFrame:
     """Union of whatever columns the frames have; absent columns become NULL."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
-
-
-def empty_like(spark, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)

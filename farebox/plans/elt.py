@@ -24,6 +24,7 @@ from farebox.functions.measures import money_mean_null_as_zero, money_sum
 from farebox.functions.timefns import as_datetime, in_window, month_starts, next_month
 from farebox.operators.conform import normalize_names, rename_aliases, union_evolving
 from farebox.operators.ranking import first_per_key, first_per_key_combined
+from farebox.sources.files import with_row_ids
 
 # Normalised service-specific names mapped onto shared ones.
 ALIASES = {
@@ -107,15 +108,16 @@ def daily_fare_report(staged: DataFrame, start, end) -> DataFrame:
 
 
 def ingest_with_ids(raw_by_service: dict[str, DataFrame], start, end) -> tuple[DataFrame, DataFrame]:
-    """``(rows, month_counts)``: six columns clipped to the window plus a run-unique id.
+    """``(rows, month_counts)``: six columns clipped to the window plus an id that reruns over the same files repeat.
 
     ``month_counts`` has one row per service and month present, for the
     missing-month check.
     """
     frames = []
-    for service, raw in raw_by_service.items():
+    for service, raw in with_row_ids(raw_by_service, "trip_id").items():
         df = rename_aliases(normalize_names(raw), ALIASES)
         frames.append(df.filter(in_window("pickup_datetime", start, end)).select(
+            "trip_id",
             F.col("pickup_datetime").cast("timestamp").alias("pickup_datetime"),
             F.col("dropoff_datetime").cast("timestamp").alias("dropoff_datetime"),
             F.col("passenger_count").cast("bigint").alias("passenger_count"),
@@ -125,8 +127,7 @@ def ingest_with_ids(raw_by_service: dict[str, DataFrame], start, end) -> tuple[D
         ))
     rows = union_evolving(frames)
     counts = rows.groupBy("taxi_type", F.trunc("pickup_datetime", "month").alias("month")).count()
-    with_id = rows.select(F.monotonically_increasing_id().alias("trip_id"), "*")
-    return with_id, counts
+    return rows, counts
 
 
 def check_months(counts: DataFrame, services: list[str], start, end) -> None:

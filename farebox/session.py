@@ -34,7 +34,8 @@ def shared_dir(spark: SparkSession) -> str:
     This is ``spark.checkpoint.dir`` when the session names one, so every
     executor sees the files and a lost executor never takes a stage's only
     copy with it. Without it, a ``_farebox`` folder below the session's
-    warehouse folder (``spark.sql.warehouse.dir``) is used.
+    warehouse folder (``spark.sql.warehouse.dir``) is used, unless that folder is on
+    the driver's machine and the executors are not.
     """
     value = spark.conf.get("spark.checkpoint.dir", None)
     if not value:
@@ -46,6 +47,8 @@ def shared_dir(spark: SparkSession) -> str:
             value = None
     if not value:
         value = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_farebox"
+        if value.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder that the driver and all executors share")
     return value.rstrip("/")
 
 

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farebox.session import fs_path
+from farebox.operators.conform import union_evolving
+from farebox.session import fs_path, path_exists
 
 
 def read_parquet(spark: SparkSession, paths: str | list[str], columns: list[str] | None = None) -> DataFrame:
@@ -98,26 +100,38 @@ class MissingFile(FileNotFoundError):
 
 
 def read_months(spark: SparkSession, paths: list[str], on_missing: str = "skip") -> DataFrame | None:
-    """Read the manifest's Parquet files in one scan.
+    """Read the manifest's Parquet files, one scan for all files with the same columns and types.
 
+    Months may store a column with another type (a bigint in one, a double in
+    the next) or lack it: types are widened and absent columns are NULL.
     ``on_missing="skip"`` leaves out absent files and goes on;
     ``"raise"`` fails on the first absent file. Returns ``None`` when no file
     exists and skipping is allowed.
     """
-    from farebox.session import path_exists
-
     present = [p for p in paths if path_exists(spark, p)]
     missing = [p for p in paths if p not in present]
     if missing and on_missing == "raise":
         raise MissingFile(f"missing files: {missing}")
-    return spark.read.parquet(*present) if present else None
+    alike: dict[tuple, list[str]] = {}
+    for path in present:
+        alike.setdefault(tuple(spark.read.parquet(path).dtypes), []).append(path)
+    return union_evolving([spark.read.parquet(*group) for group in alike.values()]) if present else None
+
 
+def with_row_ids(scans: dict[str, DataFrame], name: str) -> dict[str, DataFrame]:
+    """``scans``, each read straight from Parquet files, with a bigint that is unique over all their rows.
 
-def with_lineage(df: DataFrame, service: str, extracted_at: str) -> DataFrame:
-    """Stamp the service, the source file of each row and one extraction time per run."""
-    return df.select("*", F.lit(service).alias("taxi_type"),
-                     F.col("_metadata.file_name").alias("source_file"),
-                     F.lit(extracted_at).alias("extracted_at"))
+    An id is made of the row's file, numbered by path, and its position there (up to 2^40 rows a file). So it is the
+    same in every run over the same files, whichever task reads a row.
+    """
+    paths = reduce(DataFrame.union, [scan.select(F.col("_metadata.file_path").alias("_file")) for scan in scans.values()]).distinct()
+    files = paths.select("_file", F.row_number().over(Window.orderBy("_file")).cast("bigint").alias("_file_no"))  # one row a file
+    out = {}
+    for key, scan in scans.items():
+        placed = scan.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+        row_id = F.shiftleft("_file_no", 40) + F.col("_row")
+        out[key] = placed.join(files, "_file").withColumn(name, row_id).drop("_file", "_file_no", "_row")
+    return out
 
 
 def run_sql(spark: SparkSession, text: str, args: dict | None = None, **tables: DataFrame) -> DataFrame:

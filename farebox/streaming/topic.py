@@ -87,10 +87,6 @@ def decode(messages: DataFrame) -> DataFrame:
     ).drop("_m")
 
 
-def decoded_rows(messages: DataFrame) -> DataFrame:
-    return decode(messages).filter("readable").select(*DECODED_COLUMNS)
-
-
 def quarantined_rows(messages: DataFrame) -> DataFrame:
     return decode(messages).filter(~F.col("readable")).select("topic_partition", "topic_offset", "value")
 

@@ -35,10 +35,10 @@ def test_rides_stop_at_first_empty_page(spark, sf_small):
 
 def test_book_lists_round_trip(spark, sf_small):
     prepare_root = new_run_dir(spark, "test-books")
-    jobs.load_books(spark, spark.read.parquet(f"{sf_small}/book_pages.parquet"), prepare_root)
-    books = spark.read.parquet(f"{prepare_root}/books")
+    stored = jobs.load_books(spark, spark.read.parquet(f"{sf_small}/book_pages.parquet"), prepare_root)
+    books = spark.read.parquet(f"{stored}/books")
     assert books.select("key").distinct().count() == books.count()
-    names = spark.read.parquet(f"{prepare_root}/books__author_name")
+    names = spark.read.parquet(f"{stored}/books__author_name")
     rebuilt = (names.groupBy("_parent_id")
                .agg(F.sort_array(F.collect_list(F.struct("_list_idx", "value"))).alias("l"))
                .select("_parent_id", F.col("l.value").alias("author_name")))
@@ -49,8 +49,8 @@ def test_book_lists_round_trip(spark, sf_small):
     assert len(got) == len(src)
     for rec in src.itertuples(index=False):
         assert got[ids[rec.key]] == list(rec.author_name)
-    editions = spark.read.parquet(f"{prepare_root}/books__editions__docs")
-    langs = spark.read.parquet(f"{prepare_root}/books__editions__docs__language")
+    editions = spark.read.parquet(f"{stored}/books__editions__docs")
+    langs = spark.read.parquet(f"{stored}/books__editions__docs__language")
     assert langs.join(editions, langs._parent_id == editions._row_id, "left_anti").count() == 0
     history = spark.read.parquet(f"{prepare_root}/_loads")
     assert history.count() == 7

@@ -15,7 +15,7 @@ from farebox.operators.quality import Check, ChecksFailed, evaluate, failing_row
 from farebox.operators.writers import delete_insert, replace_interval, upsert
 from farebox.schemas import flat_schema
 from farebox.session import new_run_dir
-from farebox.sources.files import MissingFile, month_manifest, read_months, run_sql
+from farebox.sources.files import MissingFile, month_manifest, read_months, run_sql, with_row_ids
 
 
 def test_month_manifest_includes_partial_months(spark):
@@ -35,6 +35,30 @@ def test_read_months_skip_or_raise(spark, sf_small):
         read_months(spark, [present, absent], "raise")
 
 
+def test_read_months_widens_types_that_differ(spark, tmp_path):
+    months = {"2019-01": "id int, airport_fee bigint", "2019-02": "id int, airport_fee double", "2019-03": "id int"}
+    for row, (month, schema) in zip([(0, 2), (1, 2.0), (2,)], months.items()):
+        spark.createDataFrame([row], schema).write.parquet(f"{tmp_path}/{month}")
+    rows = read_months(spark, [f"{tmp_path}/{month}" for month in months])
+    assert dict(rows.dtypes)["airport_fee"] == "double"
+    assert {tuple(row) for row in rows.collect()} == {(0, 2.0), (1, 2.0), (2, None)}
+
+
+def test_row_ids_are_unique_and_repeat(spark, tmp_path):
+    for name in ("a b%20", "c"):
+        spark.range(1000).selectExpr("id % 10 AS v").repartition(3).write.parquet(f"{tmp_path}/{name}")
+    ids = lambda: [sorted(df.where("v > 4").select("v", "rid").collect()) for df in with_row_ids(
+        {name: spark.read.parquet(f"{tmp_path}/{name}") for name in ("a b%20", "c")}, "rid").values()]
+    first = ids()
+    assert len({row.rid for rows in first for row in rows} - {None}) == 1000
+    with_smaller_tasks = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "300")
+    try:
+        assert ids() == first
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", with_smaller_tasks)
+
+
 def test_run_sql_with_named_tables_and_args(spark):
     df = spark.createDataFrame([(1, "a"), (2, "b")], "id int, v string")
     out = run_sql(spark, "SELECT v FROM t WHERE id = :id", args={"id": 2}, t=df)
