@@ -72,12 +72,14 @@ def backfill_fare_report(spark: SparkSession, tables_dir: str, start: dt.date =
         "trip_date", "taxi_type", "payment_type", "trip_count", "total_fare", "avg_fare")
 
 
-BACKFILL_FARE_REPORT_SQL = f"""
-{month_files.newest_files_sql("taxi_type IN ('yellow', 'green') AND file_month BETWEEN DATE '2019-01-01' AND DATE '2020-12-01'")}, trips AS (
+def fare_report_sql(start: dt.date, end: dt.date) -> str:
+    """What a backfill of whole months returns, from all files of the window at once."""
+    return f"""
+{month_files.newest_files_sql(f"taxi_type IN ('yellow', 'green') AND file_month BETWEEN DATE '{start}' AND DATE '{end}' - 1")}, trips AS (
   SELECT taxi_type, {', '.join(f'{month_files.field_sql(*field)} AS {field[0]}' for field in month_files.FIELDS.items())}
   FROM split WHERE complete
 ), counted AS (
-  SELECT * FROM trips WHERE pickup_datetime >= TIMESTAMP '2019-01-01' AND pickup_datetime < TIMESTAMP '2021-01-01'
+  SELECT * FROM trips WHERE pickup_datetime >= TIMESTAMP '{start}' AND pickup_datetime < TIMESTAMP '{end}'
   QUALIFY row_number() OVER (PARTITION BY pickup_datetime, dropoff_datetime, pickup_location_id, dropoff_location_id, fare_amount
                              ORDER BY total_amount NULLS LAST, taxi_type, payment_type NULLS LAST) = 1
 )
@@ -86,3 +88,6 @@ SELECT CAST(pickup_datetime AS DATE) AS trip_date, taxi_type, coalesce(payment_t
        CAST(sum(CAST(coalesce(fare_amount, 0) AS DECIMAL(18, 6))) AS DOUBLE) / count(*) AS avg_fare
 FROM counted LEFT JOIN payment_types ON payment_type = payment_type_id GROUP BY ALL
 """
+
+
+BACKFILL_FARE_REPORT_SQL = fare_report_sql(START, END)

@@ -28,8 +28,9 @@ def _trip(pickup: str, fare: object = 5, total: object = 6, payment: object = 1)
     return f"{pickup} 10:00:00,{pickup} 10:20:00,1,2,{fare},{total},{payment}"
 
 
-def test_matches_reference_sql(spark, sf_tiny):
-    assert_same(backfills.backfill_fare_report(spark, sf_tiny), sf_tiny, backfills.BACKFILL_FARE_REPORT_SQL)
+def test_matches_reference_sql(spark, sf_small):
+    window = dt.date(2019, 3, 1), dt.date(2019, 7, 1)
+    assert_same(backfills.backfill_fare_report(spark, sf_small, *window), sf_small, backfills.fare_report_sql(*window))
 
 
 def test_stops_strays_and_new_versions(spark, tmp_path, monkeypatch):
