@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import Window as W
 
 from farebox.operators import writers
 from farebox.session import new_run_dir, path_exists, prepare, read_table
@@ -92,3 +93,67 @@ SELECT ride ->> 'ride_id' AS ride_id, CAST(ride ->> 'updated_at' AS TIMESTAMP) A
        {', '.join(f"TRY_CAST(ride ->> '{name}' AS {'VARCHAR' if kind == 'string' else kind}) AS {name}" for name, kind in FIELDS.items())}
 FROM newest WHERE coalesce(ride ->> 'deleted', 'false') <> 'true'
 """
+
+
+VERSIONS = ("ride_id string, valid_from timestamp, valid_to timestamp, extract_no bigint, page_id bigint, position int, deleted boolean, "
+            + ", ".join(f"{name} {kind}" for name, kind in FIELDS.items()) + ", valid_day date")
+
+
+def add_versions(spark: SparkSession, pages: DataFrame, target: str) -> None:
+    """Add the ride versions in ``pages`` to the history at ``target`` and set anew until when their neighbours held.
+
+    Of a version served several times, the last one served counts. Versions may come in any order, also again. The history is
+    partitioned by the day a version starts; only days with a new or changed row are written.
+    """
+    served = F.struct("extract_no", "page_id", "position", "stored")
+    new = ride_versions(pages).where("updated_at is not null").withColumnRenamed("updated_at", "valid_from").withColumns(
+        {"valid_to": F.lit(None).cast("timestamp"), "valid_day": F.to_date("valid_from"), "stored": F.lit(False)})
+    new, staged = writers.stage_copy(spark, new, "ride-versions")
+    history = writers.read_or_empty(spark, target, spark.createDataFrame([], VERSIONS)).withColumn("stored", F.lit(True))
+    known = history.join(new.select("ride_id").distinct(), "ride_id", "left_semi")
+    values = [name for name in history.columns if name not in ("ride_id", "valid_from")]
+    versions = known.unionByName(new).groupBy("ride_id", "valid_from").agg(F.max_by(F.struct(*values), served).alias("v")).select(
+        "ride_id", "valid_from", "v.*")
+    until = F.lead("valid_from").over(W.partitionBy("ride_id").orderBy("valid_from"))
+    changed = versions.withColumn("until", until).where("not stored or not (until <=> valid_to)").withColumn("valid_to", F.col("until"))
+    rows = changed.select(*(name for name in history.columns if name != "stored"))
+    writers.upsert(spark, rows, target, ["valid_day", "ride_id", "valid_from"], "valid_day")
+    writers.remove_own_folder(spark, staged.rsplit("/", 1)[0])
+
+
+def ride_version_history(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Every version of each ride with the time span in which it held; a withdrawal ends a span and has none itself.
+
+    The history is the table ``root/ride_versions``. Extracts in ``root/loaded_extracts`` were loaded before and are
+    skipped; a load that stopped midway is repeated without effect on what it had stored.
+    """
+    prepare(spark)
+    root = root or new_run_dir(spark, "ride_version_history")
+    target, log = f"{root}/ride_versions", f"{root}/loaded_extracts"
+    pages = read_table(spark, tables_dir, "ride_updates")
+    loaded = writers.read_or_empty(spark, log, spark.createDataFrame([], "feed string, extract_no bigint"))
+    extracts, staged = writers.stage_copy(spark, pages.select("feed", "extract_no").distinct().join(loaded, ["feed", "extract_no"], "left_anti"), "new-extracts")
+    if not extracts.isEmpty():
+        add_versions(spark, pages.join(extracts, ["feed", "extract_no"], "left_semi"), target)
+        writers.append(extracts, log)
+    writers.remove_own_folder(spark, staged.rsplit("/", 1)[0])
+    history = writers.read_or_empty(spark, target, spark.createDataFrame([], VERSIONS))
+    return history.where("not deleted").select("ride_id", "valid_from", "valid_to", *FIELDS)
+
+
+RIDE_VERSION_HISTORY_SQL = f"""
+WITH pages AS (
+  SELECT extract_no, page_id, CAST(body AS JSON[]) AS rides FROM ride_updates WHERE json_valid(body)
+), objects AS (
+  SELECT extract_no, page_id, unnest(rides) AS ride, unnest(range(len(rides))) AS position FROM pages
+), versions AS (
+  SELECT ride, ride ->> 'ride_id' AS ride_id, try_strptime(ride ->> 'updated_at', '%Y-%m-%d %H:%M:%S') AS valid_from
+  FROM objects WHERE ride ->> 'ride_id' IS NOT NULL AND try_strptime(ride ->> 'updated_at', '%Y-%m-%d %H:%M:%S') IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY ride ->> 'ride_id', ride ->> 'updated_at' ORDER BY extract_no DESC, page_id DESC, position DESC) = 1
+), dated AS (
+  SELECT *, lead(valid_from) OVER (PARTITION BY ride_id ORDER BY valid_from) AS valid_to FROM versions
+)
+SELECT ride_id, valid_from, valid_to,
+       {', '.join(f"TRY_CAST(ride ->> '{name}' AS {'VARCHAR' if kind == 'string' else kind}) AS {name}" for name, kind in FIELDS.items())}
+FROM dated WHERE coalesce(ride ->> 'deleted', 'false') <> 'true'
+"""

@@ -32,3 +32,29 @@ def test_late_versions_and_new_fields(spark, tmp_path):
     assert load(3, ("a", 3, {"fare_amt": 9}), ("c", 1, {"store_and_forward": 1})) == (0, 0, 0)
     rows = {r["ride_id"]: r for r in spark.read.option("mergeSchema", True).parquet(f"{tmp_path}/rides").collect()}
     assert rows["a"]["deleted"] and rows["b"]["mta_tax"] == 0.5 and rows["c"]["store_and_forward"] == 1 and rows["b"]["fare_amt"] is None
+
+
+def test_history_matches_reference_sql_and_loads_once(spark, sf_small, tmp_path):
+    history = extracts.ride_version_history(spark, sf_small, str(tmp_path))
+    assert_same(history, sf_small, extracts.RIDE_VERSION_HISTORY_SQL)
+    files = set(history.inputFiles())
+    assert set(extracts.ride_version_history(spark, sf_small, str(tmp_path)).inputFiles()) == files
+    newest = extracts.merge_ride_extracts(spark, sf_small).drop("updated_at")
+    held = history.where("valid_to is null").select(newest.columns)
+    assert held.exceptAll(newest).isEmpty() and newest.exceptAll(held).isEmpty()
+
+
+def test_history_is_the_same_in_any_order(spark, tmp_path):
+    def page(number, *rides):  # made up for the test
+        objects = [{"ride_id": ride, "updated_at": at and f"2010-03-{at:02} 12:00:00", **more} for ride, at, more in rides]
+        return (number, "f", number, 1, json.dumps(objects))
+
+    pages = [page(1, ("a", 1, {"fare_amt": 1}), ("b", 1, {}), (None, 1, {}), ("c", None, {})),
+             page(2, ("a", 4, {"deleted": True}), ("b", 3, {"fare_amt": "x", "payment_type": "Cash"})),
+             page(3, ("a", 2, {"fare_amt": 2}), ("a", 1, {"fare_amt": 5}), ("a", 6, {"fare_amt": 6})), (4, "f", 4, 1, "[]")]
+    want = {("a", 1, 2, 5.0), ("a", 2, 4, 2.0), ("a", 6, None, 6.0), ("b", 1, 3, None), ("b", 3, None, None)}
+    for name, order in (("forth", [0, 1, 2, 3]), ("back", [3, 2, 1, 0, 1])):
+        for i in order:
+            extracts.add_versions(spark, spark.createDataFrame([pages[i]], PAGES), f"{tmp_path}/{name}")
+        rows = spark.read.parquet(f"{tmp_path}/{name}").where("not deleted").collect()
+        assert {(r["ride_id"], r["valid_from"].day, r["valid_to"] and r["valid_to"].day, r["fare_amt"]) for r in rows} == want and len(rows) == len(want)
