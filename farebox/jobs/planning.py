@@ -10,6 +10,7 @@ from pyspark.sql import Window as W
 
 from farebox.jobs.warehouse import revenue_mart
 from farebox.operators import writers
+from farebox.operators.sessions import sessions
 from farebox.plans.fhv import stage_fhv
 from farebox.session import new_run_dir, prepare, read_table
 
@@ -96,6 +97,19 @@ def trips_in_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("peak_trips") > 0) & (F.col("trip_day") <= F.lit(LAST_DAY)))
 
 
+def shared_ride_potential(spark: SparkSession, tables_dir: str, max_wait_seconds: int = 300) -> DataFrame:
+    """Trips of every route, and the most pairs of them that could have shared a car, each trip in one pair at most.
+
+    Two trips can share if they are picked up at most ``max_wait_seconds`` apart. In a run of pickups without a longer
+    pause, neighbours can be paired until at most one trip is left over. Trips that a service lists twice count once.
+    """
+    prepare(spark)
+    trips = _trips(spark, tables_dir).where("dropoff > pickup").distinct()
+    route = ["pickup_location_id", "dropoff_location_id"]
+    return sessions(trips, route, "pickup", max_wait_seconds).groupBy(*route).agg(
+        F.sum("num_events").alias("trips"), F.sum(F.expr("num_events div 2")).alias("shared_rides"))
+
+
 def borough_revenue_growth(spark: SparkSession, tables_dir: str, mart_path: str | None = None) -> DataFrame:
     """Monthly revenue per service and pickup borough beside the same month a year earlier.
 
@@ -155,6 +169,15 @@ SELECT service_type, instant::DATE AS trip_day, running::BIGINT AS peak_trips, i
 FROM k WHERE place = 1 AND running > 0 AND instant < '2021-01-01'
 """
 
+SHARED_RIDE_POTENTIAL_SQL = f"""
+WITH t AS (SELECT DISTINCT * FROM ({_ALL_TRIPS}) WHERE dropoff > pickup),
+p AS (SELECT pu, d, pickup, lag(pickup) OVER (PARTITION BY pu, d ORDER BY pickup) AS before FROM t),
+r AS (SELECT pu, d, count(*) FILTER (before IS NULL OR pickup > before + INTERVAL 5 MINUTE) OVER (PARTITION BY pu, d ORDER BY pickup ROWS UNBOUNDED PRECEDING) AS run FROM p),
+n AS (SELECT pu, d, run, count(*) AS trips FROM r GROUP BY ALL)
+SELECT pu::BIGINT AS pickup_location_id, d::BIGINT AS dropoff_location_id, sum(trips)::BIGINT AS trips, sum(trips // 2)::BIGINT AS shared_rides
+FROM n GROUP BY ALL
+"""
+
 REPUBLISHED_FILE_CHANGES_SQL = """
 WITH v AS (SELECT file_name, published_at, lag(published_at) OVER (PARTITION BY file_name ORDER BY published_at) AS previous_published_at
            FROM (SELECT DISTINCT file_name, published_at FROM month_file_lines)),

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from farebox.operators import writers
 from farebox.operators.ranking import top_k
+from farebox.operators.sessions import join_at_borders
 from farebox.schemas import flat_schema
 from farebox.session import new_run_dir, prepare, read_table, table_path
 from farebox.sources.files import external_location
-from farebox.streaming import pairing, topic
+from farebox.streaming import balance, pairing, topic
 from farebox.streaming.runner import KeyedWindowStream, state_partitions
 from farebox.streaming.windows import session_count, tumbling_count, tumbling_sum
 
@@ -49,10 +50,14 @@ def five_minute_zone_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def zone_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Session windows per pickup zone (5-minute gap), upserted when closed."""
-    s = _run(spark, tables_dir, "zone_sessions", session_count,
+    """Session windows per pickup zone (5-minute gap), stored when closed.
+
+    The stream cuts sessions at full hours, so that a busy zone's events are shared by several tasks; reading the
+    table joins the parts.
+    """
+    s = _run(spark, tables_dir, "zone_sessions", lambda events: session_count(events, slice_seconds=3600),
              ["session_start", "PULocationID"], "session_start", drop_null_key="PULocationID", upsert=False)
-    return s.table(SESSIONS_SCHEMA)
+    return join_at_borders(s.table(SESSIONS_SCHEMA), ["PULocationID"], "num_trips", 300, 3600).select(*SESSIONS_SCHEMA.names)
 
 
 def hourly_tip_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,6 +127,19 @@ def match_trip_events(spark: SparkSession, tables_dir: str, root: str | None = N
     return spark.read.schema(pairing.TRIPS).parquet(f"{root}/trips")
 
 
+def live_zone_balance(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Trips that started and ended in each zone and hour, from the topic of starts and ends.
+
+    The table ``root/zone_balance`` is up to date after every batch. With a ``root`` used before, only new messages are read.
+    """
+    prepare(spark)
+    root = root or new_run_dir(spark, "live_zone_balance")
+    folder, glob = external_location(spark, table_path(tables_dir, "trip_events"))
+    files = {"pathGlobFilter": glob} if glob else {}
+    balance.run_available(spark, spark.readStream.schema(pairing.MESSAGES).options(**files).parquet(folder), root)
+    return balance.stored(spark, root)
+
+
 def count_long_trip_messages(spark: SparkSession, tables_dir: str, min_distance: float = 5.0) -> DataFrame:
     """Drain the topic once and count JSON messages with a trip distance above ``min_distance``."""
     prepare(spark)
@@ -307,6 +325,18 @@ SELECT * FROM ({HOURLY_TIP_TOTALS_SQL}) t
 ORDER BY total_tip_amount DESC NULLS LAST, window_start ASC LIMIT 10
 """
 
+LIVE_ZONE_BALANCE_SQL = """
+WITH messages AS (SELECT DISTINCT value FROM trip_events),
+objects AS (SELECT CAST(decode(value) AS JSON) AS m FROM messages WHERE json_valid(decode(value))),
+events AS (
+  SELECT m ->> 'event' AS event, try_strptime(m ->> 'event_time', '%Y-%m-%d %H:%M:%S') AS event_time, TRY_CAST(m ->> 'zone_id' AS BIGINT) AS zone_id
+  FROM objects WHERE TRY_CAST(m ->> 'trip_id' AS BIGINT) IS NOT NULL
+)
+SELECT date_trunc('hour', event_time) AS window_start, zone_id, count(*) FILTER (event = 'pickup') AS pickups,
+       count(*) FILTER (event = 'dropoff') AS dropoffs, count(*) FILTER (event = 'dropoff') - count(*) FILTER (event = 'pickup') AS balance
+FROM events WHERE event IN ('pickup', 'dropoff') AND event_time IS NOT NULL GROUP BY ALL
+"""
+
 LATE_MESSAGE_REPORT_SQL = f"""
 WITH m AS ({_MESSAGES_SQL}),
 r AS (SELECT topic_partition, event_time,

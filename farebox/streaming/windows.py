@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions.measures import MONEY
+from farebox.operators.sessions import slice_start
 
 
 def with_event_time(df: DataFrame, col: str = "event_time", delay: str = "5 seconds") -> DataFrame:
@@ -28,10 +29,14 @@ def tumbling_sum(df: DataFrame, col: str = "tip_amount", size: str = "1 hour",
             .select(F.col("window.start").alias("window_start"), F.col("_sum").cast("double").alias(name)))
 
 
-def session_count(df: DataFrame, key: str = "PULocationID", gap: str = "5 minutes") -> DataFrame:
+def session_count(df: DataFrame, key: str = "PULocationID", gap: str = "5 minutes", slice_seconds: int | None = None) -> DataFrame:
     """``(session_start, session_end, key, num_trips)``; a session ends at its last event plus the gap,
-    and events exactly one gap apart belong to the same session."""
-    return (df.groupBy(F.session_window("event_time", gap), key)
+    and events exactly one gap apart belong to the same session.
+
+    With ``slice_seconds``, sessions are cut where such a slice of time ends, so that several tasks share a busy key;
+    ``join_at_borders`` makes them whole."""
+    slices = [slice_start("event_time", slice_seconds).alias("_slice")] if slice_seconds else []
+    return (df.groupBy(F.session_window("event_time", gap), key, *slices)
             .agg(F.count(F.lit(1)).alias("num_trips"))
             .select(F.col("session_window.start").alias("session_start"),
                     F.col("session_window.end").alias("session_end"), key, "num_trips"))

@@ -11,6 +11,7 @@ from tests.oracle import assert_same
 @pytest.mark.parametrize("name,sql", [
     ("travel_time_matrix", planning.TRAVEL_TIME_MATRIX_SQL),
     ("trips_in_progress", planning.TRIPS_IN_PROGRESS_SQL),
+    ("shared_ride_potential", planning.SHARED_RIDE_POTENTIAL_SQL),
     ("republished_file_changes", planning.REPUBLISHED_FILE_CHANGES_SQL),
 ])
 def test_matches_reference_sql(spark, sf_small, name, sql):
