@@ -27,18 +27,18 @@ READ_BACK = ("page_id bigint, url string, record_type string, refers_to bigint,
 
 
 def with_record_types(pages: DataFrame) -> DataFrame:
-    """``pages`` (page_id, url, payload) with digest, record type and the page referred to.
+    """``pages`` (page_id, url, payload) with digest, size and the page referred to; other columns are left out.
 
-    Only digests and ids are compared; of equal payloads of at least
+    Only digests and ids are compared, and payloads then move by page, so that copies of one page don't meet in one task. Of equal payloads of at least
     ``LEAST_SHARED_BYTES`` bytes the largest page id holds the response. Rows that
     repeat this id are responses too, and so are rows without an id.
     """
-    hashed = pages.select("*", F.sha1(F.col("payload").cast("binary")).alias("digest"),
+    hashed = pages.select("page_id", "url", "payload", F.sha1(F.col("payload").cast("binary")).alias("digest"),
                           F.octet_length("payload").cast("bigint").alias("size"))
-    shared = hashed.where(f"size >= {LEAST_SHARED_BYTES}").groupBy("digest").agg(
-        F.max("page_id").alias("kept"), F.count("*").alias("n")).where("n > 1").drop("n")
-    return hashed.join(shared, "digest", "left").select(
-        "*", F.when(F.col("kept") != F.col("page_id"), F.col("kept")).alias("refers_to")).drop("kept")
+    headers = hashed.where(f"size >= {LEAST_SHARED_BYTES} and page_id is not null").select("page_id", "digest")
+    shared = headers.groupBy("digest").agg(F.min("page_id").alias("least"), F.max("page_id").alias("refers_to")).where("least < refers_to").drop("least")
+    revisits = headers.join(shared, "digest").where("page_id < refers_to").distinct()
+    return hashed.join(revisits, ["page_id", "digest"], "left")
 
 
 def _record_id(page: Column) -> Column:

@@ -177,7 +177,7 @@ def test_archives_read_back(spark, texts, tmp_path):
     long = "<p>\r\n\r\nWARC/1.1\r\n</p>" * 60
     payloads = [*texts, long, long, long + "é", "", None, long]
     pages = spark.createDataFrame([(i, f"http://x.org/{i}\r\nEvil: 1" if i % 2 else None, t) for i, t in enumerate(payloads)],
-                                  "page_id long, url string, payload string")
+                                  "page_id long, url string, payload string").selectExpr("*", "1 as size", "2 as digest", "3 as refers_to")
     warc.write_archives(pages, f"{tmp_path}/warc", "2024-01-01T00:00:00Z")
     rows = {r["page_id"]: r for r in warc.read_archives(spark, f"{tmp_path}/warc").collect()}
     last = {t: i for i, t in enumerate(payloads)}
