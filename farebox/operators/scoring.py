@@ -11,7 +11,9 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,12 +40,16 @@ def score_batches(df: DataFrame, model: Model, output: str = "predicted_duration
                   features: tuple[str, ...] = ("trip_distance",)) -> DataFrame:
     """Append ``output`` (double) computed by ``model`` on Arrow batches of the ``features``.
 
-    The other columns stay in Spark and come back unchanged.
+    The other columns stay in Spark and come back unchanged. pandas shows NULL as NaN; a NaN that the model returns is
+    stored as NULL where a feature is NULL, else as NaN.
     """
-    def apply(batch: pd.DataFrame) -> pd.Series:
-        return model(batch).astype("float64")
+    def apply(batch: pa.Array) -> pa.Array:
+        rows = pa.RecordBatch.from_struct_array(batch)
+        scores = model(rows.to_pandas()).to_numpy("float64")
+        missing = np.any([column.is_null().to_numpy(zero_copy_only=False) for column in rows.columns], axis=0)
+        return pa.array(scores, pa.float64(), mask=np.isnan(scores) & missing, from_pandas=False)
 
-    return df.withColumn(output, F.pandas_udf(apply, "double")(F.struct(*features)))
+    return df.withColumn(output, F.arrow_udf(apply, "double")(F.struct(*features)))
 
 
 def fit_line(df: DataFrame, x: Column | str, y: Column | str, group: list[str]) -> DataFrame:

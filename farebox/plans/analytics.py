@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions.codes import base_id, route_label
+from farebox.functions.keys import surrogate_key
 from farebox.functions.measures import money_sum
 from farebox.functions.timefns import as_datetime, between_closed, duration, hour_bucket, in_window
 from farebox.operators.conform import union_common
@@ -130,7 +131,7 @@ def _quality_counts(raw: DataFrame, service: str, pickup: str, dropoff: str,
                     zone_ids: DataFrame) -> DataFrame:
     """Rule counts of one service: one plain aggregate, and one of row digests for the repeats."""
     # 128 bits of each row are enough to tell repeats, and all that is shuffled.
-    digests = raw.select(F.md5(F.to_json(F.struct(*raw.columns), {"ignoreNullFields": "false"})).alias("digest"))
+    digests = raw.select(surrogate_key(raw.schema, raw.columns).alias("digest"))
     repeats = digests.groupBy("digest").agg((F.count(F.lit(1)) - 1).alias("n")).agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("repeated_rows"))
     known = (zone_ids.select(F.col("LocationID").alias("_zid"))

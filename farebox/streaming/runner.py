@@ -66,7 +66,8 @@ class KeyedWindowStream:
         if self.upsert:
             rows = rows.withColumn("_window_date", F.to_date(self.time_key))
             if not rows.isEmpty():
-                writers.upsert(self.spark, rows, self.target, self.keys, "_window_date")
+                # The date follows from the key, so a window never moves and only its own date is read.
+                writers.upsert(self.spark, rows, self.target, [*self.keys, "_window_date"], "_window_date")
         else:
             writers.write_batch(rows, self.target, batch_id)
 

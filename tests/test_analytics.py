@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from farebox.jobs import analytics as jobs
+from farebox.plans import analytics as plans
 from tests.oracle import assert_same, duckdb_result
 
 CASES = [
@@ -57,3 +58,12 @@ def test_base_id_examples(spark, base, expected):
     from farebox.functions.codes import base_id
     df = spark.createDataFrame([(base,)], "b string")
     assert df.select(base_id(F.col("b")).alias("x")).first()["x"] == expected
+
+
+def test_trips_a_microsecond_apart_are_no_repeats(spark, sf_tiny):
+    trip = spark.read.parquet(f"{sf_tiny}/yellow_trips.parquet").limit(1)
+    later = trip.selectExpr("* except (tpep_pickup_datetime)", "tpep_pickup_datetime + interval 1 microsecond as tpep_pickup_datetime")
+    green = spark.read.parquet(f"{sf_tiny}/green_trips.parquet").limit(0)
+    zones = spark.read.parquet(f"{sf_tiny}/taxi_zones.parquet")
+    repeats = lambda rows: {r["service_type"]: r["repeated_rows"] for r in plans.trip_quality_profile(rows, green, zones).collect()}["yellow"]
+    assert repeats(trip.unionByName(later)) == 0 and repeats(trip.unionByName(later).unionByName(trip)) == 1

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from farebox.jobs import models as jobs
-from farebox.operators.scoring import LinearDurationModel, score_batches
+from farebox.operators.scoring import LinearDurationModel, distance_times_five, score_batches
 from tests.oracle import assert_same
 
 CASES = [
@@ -36,3 +36,9 @@ def test_fitted_line_recovers_exact_data(spark):
     row = fit_line(df.selectExpr("'s' AS g", "*"), "x", "y", ["g"]).first()
     assert row["n"] == 49
     assert abs(row["slope"] - 4.0) < 1e-9 and abs(row["intercept"] - 1.5) < 1e-9 and abs(row["r2"] - 1) < 1e-9
+
+
+def test_unknown_numbers_stay_apart_from_missing_ones(spark):
+    df = spark.sql("select * from values (1, 2D), (2, double('NaN')), (3, null), (4, double('Infinity')) t(id, trip_distance)")
+    scores = {r["id"]: r["predicted_duration"] for r in score_batches(df, distance_times_five).collect()}
+    assert scores[1] == 10 and scores[2] != scores[2] and scores[3] is None and scores[4] == float("inf")
