@@ -15,8 +15,8 @@ from farebox.plans import elt
 from farebox.session import new_run_dir, path_exists, prepare, read_table
 
 START, END = dt.date(2019, 1, 1), dt.date(2021, 1, 1)
-# Trips in the window by the month whose files hold them and the month in which they began.
-CLIPPED = f"{month_files.SCHEMA}, file_month date, pickup_month date"
+STAGED = ("pickup_datetime timestamp, dropoff_datetime timestamp, pickup_location_id bigint, dropoff_location_id bigint, fare_amount double, "
+          "total_amount double, taxi_type string, payment_type bigint, payment_type_name string, pickup_month date")
 REPORT = "trip_date date, taxi_type string, payment_type string, trip_count bigint, total_fare double, avg_fare double"
 
 
@@ -28,29 +28,40 @@ def _observed_write(spark: SparkSession, df: DataFrame, target: str, months: lis
         raise ChecksFailed(f"{check.get['broken']} rows of {target} break their check")
 
 
+def staged_trips(spark: SparkSession, root: str, months: list[dt.date]) -> DataFrame:
+    """One trip per content among those that began in ``months``, whichever month's files hold them.
+
+    Equal trips of one month's files were settled when they were staged. So only trips that lie in another
+    month's files, which are few, and those that may equal them are compared here; the others don't move.
+    """
+    own, strays = (writers.read_or_empty(spark, f"{root}/{table}", spark.createDataFrame([], STAGED))
+                   .where(F.col("pickup_month").isin(months)).select(*elt.STAGED_COLUMNS, F.xxhash64(*elt.DEDUPE_KEY).alias("content"))
+                   for table in ("staged_trips", "staged_strays"))
+    found = strays.select("content")
+    rivals = own.join(found, "content", "left_semi").unionByName(strays).drop("content")
+    return own.join(found, "content", "left_anti").drop("content").unionByName(elt.one_per_content(rivals))
+
+
 def run_month(spark: SparkSession, tables_dir: str, root: str, month: dt.date, start: dt.date, end: dt.date, services: tuple[str, ...]) -> None:
     """Load the files of ``month`` and bring staged trips and report up to date for every month in which their trips began.
 
-    Files also hold some trips of other months. A month's staged trips are therefore made from the trips of all files loaded so far.
-    The files' own trips are replaced last: if a run stops before, the next one still knows which months the last version touched.
+    Files also hold some trips of other months. These strays are staged apart, by the month of their files, so that no other
+    month's trips are written again. A month that a new version of the files leaves keeps an empty folder there: if a run stops
+    before its report is written, the next one still knows which months to report.
     """
     rows = month_files.load_month_files(spark, tables_dir, month, next_month(month), services, root).where(
         (F.col("pickup_datetime") >= F.lit(start)) & (F.col("pickup_datetime") < F.lit(end)))
-    rows = rows.withColumns({"file_month": F.lit(month), "pickup_month": F.trunc("pickup_datetime", "month")})
-    loaded = writers.read_or_empty(spark, f"{root}/clipped_trips", spark.createDataFrame([], CLIPPED))
-    before = loaded.where(F.col("file_month") == F.lit(month))
-    touched = [row[0] for row in rows.select("pickup_month").union(before.select("pickup_month")).distinct().collect()]
+    payments, began, strays = read_table(spark, tables_dir, "payment_types"), F.trunc("pickup_datetime", "month"), f"{root}/staged_strays/file_month={month}"
+    held = lambda table: {dt.date.fromisoformat(value) for value in writers.existing_partitions(spark, table, "pickup_month")}
+    touched = {row[0] for row in rows.select(began).distinct().collect()} | held(strays) | held(f"{root}/staged_trips") & {month}
+    for target, months, wanted in ((f"{root}/staged_trips", touched & {month}, began == F.lit(month)), (strays, touched - {month}, began != F.lit(month))):
+        if months:
+            staged = elt.stage_by_content(rows.where(wanted), payments, start, end).withColumn("pickup_month", began)
+            _observed_write(spark, staged, target, sorted(months), F.col("pickup_datetime").isNull())
     if not touched:
         return
-    others = loaded.where((F.col("file_month") != F.lit(month)) & F.col("pickup_month").isin(touched))
-    staged = elt.stage_by_content(others.unionByName(rows), read_table(spark, tables_dir, "payment_types"), start, end)
-    _observed_write(spark, staged.withColumn("pickup_month", F.trunc("pickup_datetime", "month")), f"{root}/staged_trips", touched,
-                    F.col("pickup_datetime").isNull())
-    stored = spark.read.parquet(f"{root}/staged_trips").where(F.col("pickup_month").isin(touched))
-    report = elt.daily_fare_report(stored, start, end).withColumn("pickup_month", F.trunc("trip_date", "month"))
-    _observed_write(spark, report, f"{root}/trips_report", touched, F.col("trip_count") < 0)
-    # One folder for each month of files, so that no other month's trips are touched.
-    writers.replace_table(rows.drop("file_month"), f"{root}/clipped_trips/file_month={month}", ["pickup_month"])
+    report = elt.daily_fare_report(staged_trips(spark, root, sorted(touched)), start, end).withColumn("pickup_month", F.trunc("trip_date", "month"))
+    _observed_write(spark, report, f"{root}/trips_report", sorted(touched), F.col("trip_count") < 0)
 
 
 def backfill_fare_report(spark: SparkSession, tables_dir: str, start: dt.date = START, end: dt.date = END,

@@ -68,8 +68,11 @@ def published_files(lines: DataFrame, months: DataFrame) -> DataFrame:
 
 
 def file_rows(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """Lines after the header of each file's newest version, split, with ``complete`` for the right number of fields."""
-    return lines.where("line_no > 1").join(files, ["file_name", "published_at"]).withColumn(
+    """Lines after the header of each file's newest version, split, with ``complete`` for the right number of fields.
+
+    ``files`` has one row per file, so it goes to the lines, which stay where they are.
+    """
+    return lines.where("line_no > 1").join(F.broadcast(files), ["file_name", "published_at"]).withColumn(
         "values", F.split("line", ",", -1)).withColumn("complete", F.size("values") == F.size("names"))
 
 

@@ -81,16 +81,18 @@ def ingest_by_content(raw_by_service: dict[str, DataFrame], start, end, extracte
 
 
 def stage_by_content(ingested: DataFrame, payments: DataFrame, start, end) -> DataFrame:
-    """Clip to the window, label payments, keep one row per trip content.
-
-    The survivor of a repeated (pickup, drop-off, zones, fare) has the
-    smallest total, then service, then payment code, NULLs last.
-    """
+    """Clip to the window, label payments, keep one row per trip content."""
     clipped = ingested.filter(in_window("pickup_datetime", start, end)).withColumn(
         "payment_type", F.col("payment_type").cast("bigint"))
     labels = (payments.select(F.col("payment_type_id").cast("bigint").alias("_pid"),
                               "payment_type_name"))
     labelled = clipped.join(labels, F.col("payment_type") == F.col("_pid"), "left").select(*STAGED_COLUMNS)
+    return one_per_content(labelled)
+
+
+def one_per_content(labelled: DataFrame) -> DataFrame:
+    """Of trips equal in pickup, drop-off, zones and fare, the one with the smallest
+    total, then service, then payment code, NULLs last."""
     # The label follows from the payment code, so rows equal on the order
     # columns are equal on every kept column and either may survive.
     return first_per_key_combined(labelled, DEDUPE_KEY, [("total_amount", "asc"), ("taxi_type", "asc"),

@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from farebox.jobs import backfills
+from farebox.jobs import backfills, month_files
 from farebox.session import new_run_dir
 from tests.oracle import assert_same
 
@@ -57,3 +57,29 @@ def test_stops_strays_and_new_versions(spark, tmp_path, monkeypatch):
     # New versions of both files hold other trips; those that they leave out must go from every month.
     _landed(spark, tmp_path, files | {("2019-01", 2): [_trip("2019-02-05")], ("2019-03", 2): [_trip("2019-03-02")]})
     assert report(again=True) == [(dt.date(2019, 2, 5), "Credit card", 1, 5.0), (dt.date(2019, 3, 2), "Credit card", 1, 5.0)]
+
+
+def test_trips_of_other_months_leave_stored_months_alone(spark, tmp_path):
+    start, end, root = dt.date(2019, 1, 1), dt.date(2019, 3, 1), new_run_dir(spark, "test-backfill")
+    files = {("2019-01", 1): [_trip("2019-01-05"), _trip("2019-01-06", 7, 9)],
+             ("2019-02", 1): [_trip("2019-02-05"), _trip("2019-01-05"), _trip("2019-01-06", 7, 8, 2), _trip("2019-01-06", 4)]}
+    tables = _landed(spark, tmp_path, files)
+    backfills.backfill_fare_report(spark, tables, start, dt.date(2019, 2, 1), root=root)
+    january = lambda: sorted(spark.read.parquet(f"{root}/staged_trips/pickup_month=2019-01-01").inputFiles())
+    before = january()
+    report = backfills.backfill_fare_report(spark, tables, start, end, root=root).select("trip_date", "payment_type", "trip_count", "total_fare")
+    assert january() == before
+    assert sorted(map(tuple, report.collect())) == [
+        (dt.date(2019, 1, 5), "Credit card", 1, 5.0), (dt.date(2019, 1, 6), "Credit card", 1, 4.0), (dt.date(2019, 1, 6), "unknown", 1, 7.0),
+        (dt.date(2019, 2, 5), "Credit card", 1, 5.0)]
+
+
+def test_lines_stay_where_they_are_when_their_files_are_looked_up(spark, sf_tiny):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for lines too many to send around
+    try:
+        lines = spark.read.parquet(f"{sf_tiny}/month_file_lines.parquet")
+        files = month_files.published_files(lines, month_files.expected_months(spark, start=dt.date(2019, 1, 1), end=dt.date(2019, 3, 1), services=("yellow",)))
+        plan = month_files.file_rows(lines, files.localCheckpoint())._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
