@@ -55,7 +55,7 @@ def output_file_profile(spark: SparkSession, tables_dir: str, files: int = 4) ->
     """Write yellow trips as ``files`` Parquet files, then count and size them."""
     prepare(spark)
     path = new_run_dir(spark, "output_file_profile") + "/yellow"
-    writers.write_parquet(read_table(spark, tables_dir, "yellow_trips"), path, mode="overwrite", files=files)
+    writers.write_files(spark, read_table(spark, tables_dir, "yellow_trips"), path, files)
     return writers.file_profile(spark, path)
 
 

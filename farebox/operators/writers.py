@@ -12,11 +12,13 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from farebox.session import fs_path, new_run_dir, path_exists
 
@@ -46,6 +48,31 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", files:
     writer.parquet(path)
 
 
+def write_files(spark: SparkSession, df: DataFrame, path: str, files: int) -> None:
+    """Write ``df`` to the new folder ``path`` as exactly ``files`` Parquet files of about equally many rows.
+
+    One task has to write a whole file. The rows are therefore dealt to the files in a
+    compressed staging copy, of which that task reads its share: much less than the same rows in a shuffle.
+    """
+    staging = new_run_dir(spark, "write-files")
+    file_no = F.pmod(F.monotonically_increasing_id() + F.spark_partition_id(), F.lit(files))
+    df.withColumn("_file", file_no).write.partitionBy("_file").option("compression", "zstd").parquet(f"{staging}/dealt")
+    dealt = spark.read.schema(StructType([*df.schema, StructField("_file", LongType())])).parquet(f"{staging}/dealt")
+    fs, folder = fs_path(spark, path)
+    fs.mkdirs(folder)
+
+    def write_file(number: int) -> None:
+        # Jobs that write to one folder at the same time would remove each other's temporary files.
+        dealt.where(F.col("_file") == number).drop("_file").coalesce(1).write.parquet(f"{staging}/{number}")
+        written = fs.globStatus(fs_path(spark, f"{staging}/{number}/part-*")[1])[0].getPath()
+        if not fs.rename(written, fs_path(spark, f"{path}/part-{number:05d}.parquet")[1]):
+            raise OSError(f"{path} can't take file {number}")
+
+    with ThreadPoolExecutor(max_workers=files) as pool:
+        list(pool.map(write_file, range(files)))
+    remove_own_folder(spark, staging)
+
+
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Full rebuild: the target becomes exactly ``df``."""
     writer = by_partition(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static")

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from farebox.jobs import loads, storage
+from farebox.operators import writers
 from farebox.session import new_run_dir
 from tests.oracle import assert_same
 
@@ -53,3 +54,14 @@ def test_rerun_of_month_inserts_nothing(spark, sf_small):
     n1 = loads.load_month(spark, yellow, dt.date(2019, 3, 1), f"{root}/t", f"{root}/s")
     n2 = loads.load_month(spark, yellow, dt.date(2019, 3, 1), f"{root}/t", f"{root}/s")
     assert n1 > 0 and n2 == 0
+
+
+def test_a_set_number_of_files_is_written_without_a_shuffle(spark, scratch_dir):
+    for rows, parts in ((1000, 3), (2, 1)):
+        df, path = spark.range(0, rows, 1, parts).selectExpr("id", "if(id % 7 = 0, null, cast(id as string)) name"), f"{scratch_dir}/{rows}"
+        writers.write_files(spark, df, path, 4)
+        stored = spark.read.parquet(path)
+        assert sorted(map(tuple, stored.collect()), key=lambda r: r[0]) == sorted(map(tuple, df.collect()), key=lambda r: r[0])
+        assert writers.file_profile(spark, path).first()["file_count"] == 4
+        sizes = [r["count"] for r in stored.groupBy(F.input_file_name()).count().collect()]
+        assert max(sizes) - min(sizes) <= parts
