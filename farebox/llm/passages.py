@@ -173,25 +173,26 @@ def repeats_of_open_stretches(stretches: DataFrame, width: int) -> DataFrame:
     return known.where("id > first").select(span).union(single.join(shared, ["anchor", "window"]).where("id > first").select(span))
 
 
-def _cut(texts: pd.Series, cuts: pd.Series) -> pd.Series:
-    def cut(text: str | None, spans: np.ndarray | None) -> str | None:
+def _cut(texts: pd.Series, cuts: pd.Series) -> pd.DataFrame:
+    def cut(text: str | None, spans: np.ndarray | None) -> tuple[str | None, int]:
         if spans is None or text is None:
-            return text
+            return text, 0
         data = text.encode()
         starts = [m.start() for m in WORD.finditer(data)] + [len(data)]
-        left, at = [], 0
+        left, at, removed = [], 0, 0
         for start, stop in sorted((int(s) >> 32, int(s) & 0xFFFFFFFF) for s in spans):
             if stop > at:
                 left.append(data[starts[at] if at else 0:starts[max(start, at)]])
+                removed += stop - max(start, at)
                 at = stop
-        return b"".join([*left, data[starts[at]:]]).decode()
+        return b"".join([*left, data[starts[at]:]]).decode(), removed
 
-    return pd.Series([cut(*row) for row in zip(texts, cuts)], dtype=object)
+    return pd.DataFrame([cut(*row) for row in zip(texts, cuts)], columns=["left", "n_removed"])
 
 
 def beside_cut_texts(spark: SparkSession, docs: DataFrame, work_dir: str, width: int = WINDOW, id_col: str = "doc_id",
                      text_col: str = "text") -> DataFrame:
-    """``(row, left)`` for every row of ``docs``: the row as a struct, and what is left of its text.
+    """``(row, cut)`` for every row of ``docs``: the row as a struct, and what is ``left`` of its text with ``n_removed``, the words it lost.
 
     Every word goes that lies in a run of ``width`` words, compared with their case, which a document
     with a smaller id has as well. Runs are judged on the texts as they came. Words
@@ -209,21 +210,21 @@ def beside_cut_texts(spark: SparkSession, docs: DataFrame, work_dir: str, width:
     cuts = found.groupBy("id", "version").agg(F.collect_set(F.expr("shiftleft(cast(start as bigint), 32) + stop")).alias("cuts"))
     rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), number.alias("id"), version.alias("version"),
                        F.col(text_col).alias("text"))
-    return rows.join(cuts, ["id", "version"], "left").select("row", F.pandas_udf(_cut, "string")("text", "cuts").alias("left"))
+    return rows.join(cuts, ["id", "version"], "left").select("row", F.pandas_udf(_cut, "left string, n_removed long")("text", "cuts").alias("cut"))
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, work_dir: str, width: int = WINDOW, id_col: str = "doc_id",
                               text_col: str = "text") -> DataFrame:
     """``docs`` with passages of ``width`` words or more kept only where they come first, as ``beside_cut_texts`` says."""
     cut = beside_cut_texts(spark, docs, work_dir, width, id_col, text_col)
-    return cut.select(F.col("row").withField(f"`{text_col}`", F.col("left")).alias("row")).select("row.*")
+    return cut.select(F.col("row").withField(f"`{text_col}`", F.col("cut.left")).alias("row")).select("row.*")
 
 
-def _digests(texts: pd.Series, left: pd.Series) -> pd.DataFrame:
+def _digests(cut: pd.DataFrame) -> pd.DataFrame:
     rows = []
-    for text, rest in zip(texts, left):
-        n, kept = len((text or "").encode().split()), (rest or "").encode().split()
-        rows.append((n, n - len(kept), hashlib.sha256(b" ".join(kept)).hexdigest()))
+    for left, removed in zip(cut["left"], cut["n_removed"]):
+        kept = (left or "").encode().split()
+        rows.append((len(kept) + removed, removed, hashlib.sha256(b" ".join(kept)).hexdigest()))
     return pd.DataFrame(rows, columns=["n_words", "n_removed", "kept_sha256"])
 
 
@@ -232,4 +233,5 @@ def repeated_words_of_documents(spark: SparkSession, tables_dir: str) -> DataFra
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     cut = beside_cut_texts(spark, docs, new_run_dir(spark, "repeated_passages"))
     digests = F.pandas_udf(_digests, "n_words long, n_removed long, kept_sha256 string")
-    return cut.select("row.doc_id", digests("row.text", "left").alias("digest")).select("doc_id", "digest.*")
+    # With the cut as its only argument, the digest is taken by the worker that cuts, and texts don't go back and forth.
+    return cut.select("row.doc_id", digests("cut").alias("digest")).select("doc_id", "digest.*")

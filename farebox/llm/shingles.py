@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 # Word separators: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = b" \t\n\v\f\r"
 # Texts are hashed in slices of about this many bytes, which keeps the work arrays small.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 
 
 def mixed(x: np.ndarray) -> np.ndarray:

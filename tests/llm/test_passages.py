@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 
 import pytest
@@ -54,5 +55,17 @@ def test_rows_without_an_id_or_with_a_shared_one(spark, tmp_path):
         [*rows[:4], (9, ""), (9, "new ")], "doc_id long, text string").collect()))
 
 
+def test_digests_are_taken_where_texts_are_cut(spark, texts, tmp_path, capsys):
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = passages.repeated_words_of_documents(spark, str(tmp_path))
+    capsys.readouterr()
+    got.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    numbers = [len((text or "").encode().split()) for text in texts]
+    assert sorted(map(tuple, got.collect())) == [
+        (i, n, n - len(kept), hashlib.sha256(" ".join(kept).encode()).hexdigest())
+        for i, (n, kept) in enumerate(zip(numbers, _kept(texts, passages.WINDOW)))]
+
+
 def test_no_documents(spark, tmp_path):
     assert passages.without_repeated_passages(spark, spark.createDataFrame([], SCHEMA), str(tmp_path)).isEmpty()
