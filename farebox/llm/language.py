@@ -158,7 +158,8 @@ def identify_languages(docs: DataFrame, models: dict[str, tuple[Table, Table]],
             yield pd.DataFrame(answers, columns=["lang_pred", "score"])
 
     rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), F.col(text_col).alias("text"))
-    return rows.select("row", predict("text").alias("language"))
+    # A deterministic function would be computed twice, by a second worker, where a filter on its answers follows.
+    return rows.select("row", predict.asNondeterministic()("text").alias("language"))
 
 
 def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -117,8 +117,10 @@ def without_repeated_runs(spark: SparkSession, docs: DataFrame, work_dir: str, m
     cuts = (later.union(runs.where("again").select("id", "version", "start", "stop"))
             .groupBy("id", "version").agg(F.collect_set(F.expr("shiftleft(cast(start as bigint), 32) + stop")).alias("cuts")))
     rows = docs.select(F.struct(*(docs[c] for c in docs.columns)).alias("row"), F.col(id_col).cast("bigint").alias("id"),
-                       version.alias("version"), F.col(text_col).alias("text"))
-    cut = rows.join(cuts, ["id", "version"], "left").select("row", "cuts", F.pandas_udf(_without_lines, "string")("text", "cuts").alias("left"))
+                       version.alias("version"))
+    # A deterministic function would be computed twice, by a second worker, as a filter on its texts follows.
+    without_lines = F.pandas_udf(_without_lines, "string").asNondeterministic()
+    cut = rows.join(cuts, ["id", "version"], "left").select("row", "cuts", without_lines(F.col("row")[text_col], "cuts").alias("left"))
     return cut.where(F.col("cuts").isNull() | F.col("left").rlike(r"\S")).select(
         F.col("row").withField(f"`{text_col}`", F.col("left")).alias("row")).select("row.*")
 

@@ -233,6 +233,15 @@ def test_missing_languages_are_filled_in(spark):
     assert kept.columns == docs.columns and {r["doc_id"]: r["lang"] for r in kept.collect()} == {1: None, 2: None, 3: None}
 
 
+def test_filters_on_answers_need_no_second_pass_over_texts(spark, tmp_path, capsys):
+    docs = spark.createDataFrame([(1, "an ant", "xx"), (2, "der hund", "yy"), (3, "an", None)], "doc_id long, text string, lang string")
+    for found in (language.in_a_known_language(docs), line_runs.without_repeated_runs(spark, docs, str(tmp_path))):
+        capsys.readouterr()
+        found.explain()
+        assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+        assert found.count() == 3
+
+
 def test_word_costs_follow_the_escapes():
     tables = language.context_costs(iter(["ab ab ac"]))
     cost = language.word_costs([tables], ["ab", "ac", "zz"])[:, 0]
